@@ -268,3 +268,26 @@ def training_features(horizon_rows: DataFrame, vocab: dict[str, list[str]]) -> D
         F.map_filter(ind, lambda k, v: k.startswith(region_prefix)).alias("region_indicators"),
         label_from_indicators(ind).alias("label"),
     )
+
+
+# Reference SQL (DuckDB) over the scored rows of the feature table (``EXTENDED_CTES``).
+CATEGORY_VOCABULARY_SQL_TAIL = """,
+scored AS (SELECT * FROM extended WHERE average_score IS NOT NULL),
+cats AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT '{c}' AS column_name, COALESCE({c}, 'nan') AS category FROM scored" for c in CATEGORICAL_COLUMNS
+) + """),
+counted AS (SELECT column_name, category, COUNT(*) AS rows_with FROM cats GROUP BY ALL)
+SELECT column_name, category,
+       CAST(row_number() OVER (PARTITION BY column_name
+            ORDER BY category = 'nan', category) - 1 AS INTEGER) AS position,
+       column_name || '__' || category AS indicator, rows_with
+FROM counted
+"""
+
+MIN_MAX_BOUNDS_SQL_TAIL = """,
+scored AS (SELECT * FROM extended WHERE average_score IS NOT NULL)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT({c}) AS non_null, CAST(MIN({c}) AS DOUBLE) AS min, "
+    f"CAST(MAX({c}) AS DOUBLE) AS max FROM scored" for c in NUMERIC_FEATURES
+)

@@ -317,3 +317,107 @@ def join_loss_report(
         for i, name in enumerate(stages)
     ]))
     return counts.select(rows.alias("r")).select("r.*")
+
+
+# Reference SQL (DuckDB) for the feature table; the jobs over it reuse this chain of CTEs.
+_SCORE_SQL = ("CASE WHEN regexp_full_match(trim(sa.score), '[+-]?[0-9]+(\\.[0-9]+)?') "
+              "THEN CAST(trim(sa.score) AS DOUBLE) END")
+EXTENDED_CTES = """
+WITH e AS (
+  SELECT i.*, r.date_registration, r.date_unregistration, c.module_presentation_length
+  FROM (SELECT DISTINCT * FROM student_info) i
+  JOIN student_registration r USING (code_module, code_presentation, id_student)
+  JOIN courses c USING (code_module, code_presentation)),
+clicks AS (
+  SELECT v.*, CAST(floor(greatest(v.date, 0) / 30) AS INTEGER) + 1 AS month
+  FROM student_vle v JOIN vle s ON s.code_module = v.code_module
+   AND s.code_presentation = v.code_presentation AND s.id_site = v.id_site),
+cf AS (
+  SELECT code_module, code_presentation, id_student, SUM(sum_click) AS sum_clicks,
+""" + ",\n".join(
+    f"    COALESCE(SUM(sum_click) FILTER (WHERE month = {m}), 0) AS vle_click_month_{m}" for m in range(1, 8)
+) + """
+  FROM clicks GROUP BY ALL),
+subs AS (
+  SELECT a.code_module, a.code_presentation, sa.id_student, sa.date_submitted, sa.id_assessment,
+         a.weight, """ + _SCORE_SQL + """ AS score_value
+  FROM student_assessment sa JOIN assessments a USING (id_assessment)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY code_module, code_presentation, id_student
+            ORDER BY date_submitted, id_assessment, score_value NULLS FIRST) AS slot FROM subs),
+sf AS (
+  SELECT code_module, code_presentation, id_student, COUNT(*) AS assessments_amount,
+         CASE WHEN COUNT(score_value) < COUNT(*) THEN NULL
+              WHEN COUNT(weight) = COUNT(*) AND SUM(weight) > 0 THEN SUM(score_value * weight) / SUM(weight)
+              ELSE AVG(score_value) END AS average_score,
+""" + ",\n".join(
+    f"    MAX(score_value) FILTER (WHERE slot = {i}) AS assessment_{i}_score" for i in range(1, 8)
+) + """
+  FROM ranked GROUP BY ALL),
+base AS (
+  SELECT * FROM e JOIN cf USING (code_module, code_presentation, id_student)
+  JOIN sf USING (code_module, code_presentation, id_student)),
+extended AS (
+  SELECT base.*, d.course_difficulty FROM base JOIN (
+    SELECT code_module, code_presentation, AVG(average_score) AS course_difficulty
+    FROM base GROUP BY ALL) d USING (code_module, code_presentation))
+"""
+
+EXTEND_ENROLMENT_FEATURES_SQL = EXTENDED_CTES + "SELECT * FROM extended"
+
+COURSE_DIFFICULTY_SQL = EXTENDED_CTES + """
+SELECT code_module, code_presentation, COUNT(*) AS enrolments, COUNT(average_score) AS scored,
+       AVG(average_score) AS course_difficulty
+FROM extended GROUP BY ALL
+"""
+
+COURSE_PRESENTATION_SUMMARY_SQL = EXTENDED_CTES + """
+SELECT code_module, code_presentation, module_presentation_length, COUNT(*) AS enrolments,
+       COUNT(*) FILTER (WHERE final_result = 'Withdrawn') AS withdrawn,
+       COUNT(*) FILTER (WHERE final_result = 'Fail') AS failed,
+       COUNT(*) FILTER (WHERE final_result = 'Pass') AS passed,
+       COUNT(*) FILTER (WHERE final_result = 'Distinction') AS distinctions,
+       AVG(average_score) AS mean_average_score, SUM(sum_clicks) AS total_clicks
+FROM extended GROUP BY ALL
+"""
+
+OUTCOME_BY_ENGAGEMENT_MONTH_SQL = EXTENDED_CTES + """
+SELECT final_result, m.month, COUNT(*) AS enrolments,
+       AVG(CASE m.month """ + " ".join(f"WHEN {i} THEN vle_click_month_{i}" for i in range(1, 8)) + """ END) AS mean_clicks,
+       AVG(CASE WHEN (CASE m.month """ + " ".join(f"WHEN {i} THEN vle_click_month_{i}" for i in range(1, 8)) + """ END) = 0 THEN 1.0 ELSE 0.0 END) AS zero_click_share
+FROM extended CROSS JOIN (SELECT range AS month FROM range(1, 8)) m
+GROUP BY ALL
+"""
+
+COURSE_MAX_TOTAL_WEIGHT_SQL = EXTENDED_CTES + """,
+tot AS (
+  SELECT s.code_module, s.code_presentation, s.id_student, SUM(s.weight) AS total,
+         COUNT(s.weight) = COUNT(*) AS complete
+  FROM subs s JOIN base b USING (code_module, code_presentation, id_student) GROUP BY ALL)
+SELECT code_module, code_presentation,
+       greatest(COALESCE(MAX(total) FILTER (WHERE complete), 0), 0) AS max_weight
+FROM tot GROUP BY ALL
+"""
+
+ENROLMENT_JOIN_LOSS_REPORT_SQL = EXTENDED_CTES + """,
+s1 AS (SELECT DISTINCT code_module, code_presentation, id_student FROM student_info),
+s2 AS (SELECT * FROM s1 WHERE (code_module, code_presentation, id_student) IN
+         (SELECT (code_module, code_presentation, id_student) FROM student_registration)),
+s3 AS (SELECT * FROM s2 WHERE (code_module, code_presentation) IN
+         (SELECT (code_module, code_presentation) FROM courses)),
+s4 AS (SELECT * FROM s3 WHERE (code_module, code_presentation, id_student) IN
+         (SELECT (code_module, code_presentation, id_student) FROM clicks)),
+s5 AS (SELECT * FROM s4 WHERE (code_module, code_presentation, id_student) IN
+         (SELECT (code_module, code_presentation, id_student) FROM subs)),
+s6 AS (SELECT * FROM s5 WHERE (code_module, code_presentation, id_student) IN
+         (SELECT (code_module, code_presentation, id_student) FROM sf WHERE average_score IS NOT NULL)),
+c AS (
+  SELECT 1 AS step, 'student_info' AS stage, (SELECT COUNT(*) FROM s1) AS enrolments UNION ALL
+  SELECT 2, 'with_registration', (SELECT COUNT(*) FROM s2) UNION ALL
+  SELECT 3, 'with_course', (SELECT COUNT(*) FROM s3) UNION ALL
+  SELECT 4, 'with_clicks', (SELECT COUNT(*) FROM s4) UNION ALL
+  SELECT 5, 'with_submissions', (SELECT COUNT(*) FROM s5) UNION ALL
+  SELECT 6, 'with_average_score', (SELECT COUNT(*) FROM s6))
+SELECT step, stage, enrolments, COALESCE(lag(enrolments) OVER (ORDER BY step) - enrolments, 0) AS dropped
+FROM c
+"""

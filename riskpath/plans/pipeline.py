@@ -132,7 +132,8 @@ class FeaturePipeline:
     @cached_property
     def horizons(self) -> DataFrame:
         both = enc.cut_horizons(self.encoded, "raw").unionByName(enc.cut_horizons(self.scaled, "scaled"))
-        return self.ws.write(both, "horizons", partition_by=["variant", "horizon"])
+        return self.ws.write(both, "horizons", partition_by=["variant", "horizon"],
+                             replace_partitions_only=True)
 
     def training(self, test_percent: int = DEFAULT_TEST_PERCENT, seed: int = DEFAULT_SEED) -> DataFrame:
         """Training rows of every horizon, with a split that is the same in every horizon."""
@@ -141,7 +142,8 @@ class FeaturePipeline:
             raw = self.horizons.where(F.col("variant") == "raw").drop("variant")
             rows = enc.training_features(raw, self.vocabulary)
             split = stratified_split(rows, ENROLMENT, ["horizon", "label"], test_percent, seed)
-            self.__dict__[name] = self.ws.write(split, name, partition_by=["horizon"])
+            self.__dict__[name] = self.ws.write(split, name, partition_by=["horizon"],
+                                                replace_partitions_only=True)
         return self.__dict__[name]
 
     def training_at(self, horizon: int, **kw) -> DataFrame:

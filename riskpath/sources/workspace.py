@@ -86,10 +86,17 @@ class Workspace:
         """A folder shared by all jobs over the same input (the model store)."""
         return "/".join([self.data_root, *parts])
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write a stage table (replacing it) and return it read back, cutting the lineage."""
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+              replace_partitions_only: bool = False) -> DataFrame:
+        """Write a stage table and return it read back, cutting the lineage.
+
+        The whole table is replaced, unless ``replace_partitions_only``: then only the
+        partitions present in ``df`` are replaced (a rerun rewrites whole partitions, never
+        appends to them).
+        """
         path = self.path(name)
-        writer = df.write.mode("overwrite")
+        mode = "dynamic" if replace_partitions_only else "static"
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
