@@ -1,0 +1,104 @@
+"""Per-presentation state of the late-click detector (run inside ``applyInPandasWithState``).
+
+This module is shipped to the Python workers by value, so the stateful function runs even where
+the package is not installed on the executors.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+from pyspark import cloudpickle
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+CLICK_FIELDS = [
+    T.StructField("code_module", T.StringType()),
+    T.StructField("code_presentation", T.StringType()),
+    T.StructField("id_student", T.LongType()),
+    T.StructField("id_site", T.LongType()),
+    T.StructField("date", T.IntegerType()),
+    T.StructField("sum_click", T.LongType()),
+    T.StructField("logged_at", T.TimestampType()),
+]
+CLICK_COLUMNS = [f.name for f in CLICK_FIELDS]
+
+LATE_SLACK_DAYS = 2
+
+LATE_OUTPUT = T.StructType([
+    T.StructField("kind", T.StringType()),
+    *CLICK_FIELDS,
+    T.StructField("lag_days", T.IntegerType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("late_rows", T.LongType()),
+    T.StructField("max_lag_days", T.IntegerType()),
+])
+LATE_STATE = T.StructType([
+    T.StructField("max_before", T.LongType()),
+    T.StructField("last_ts", T.LongType()),
+    T.StructField("max_at_last", T.LongType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("late_rows", T.LongType()),
+    T.StructField("max_lag", T.LongType()),
+])
+_NONE = -(2 ** 62)
+
+
+def late_rows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per presentation: flag rows whose day is more than the slack below the largest day of rows
+    logged strictly earlier. State carries that maximum across batches, split at the last
+    ``logged_at`` seen so rows sharing a timestamp never make each other late."""
+    if state.exists:
+        max_before, last_ts, max_at_last, rows, late_rows, max_lag = state.get
+    else:
+        max_before, last_ts, max_at_last, rows, late_rows, max_lag = _NONE, _NONE, _NONE, 0, 0, _NONE
+    frames = [b for b in batches if len(b)]
+    pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=CLICK_COLUMNS)
+    late_out = []
+    if len(pdf):
+        ts = pdf["logged_at"].astype("int64").to_numpy()
+        order = ts.argsort(kind="stable")
+        pdf = pdf.iloc[order].reset_index(drop=True)
+        ts = ts[order]
+        dates = pdf["date"].astype("int64").to_numpy()
+        groups = pd.Series(dates).groupby(ts, sort=True).max()
+        uts = groups.index.to_numpy()
+        gmax = groups.to_numpy().copy()
+        # The largest earlier day for each distinct timestamp: a running maximum over the
+        # timestamps before it, seeded from the state (a batch may continue the last timestamp).
+        if uts[0] == last_ts:
+            base = max_before
+            gmax[0] = max(gmax[0], max_at_last)
+        else:
+            base = max(max_before, max_at_last)
+        running = np.maximum.accumulate(np.maximum(gmax, base))
+        ref = np.concatenate([[base], running[:-1]])
+        max_before, last_ts, max_at_last = int(ref[-1]), int(uts[-1]), int(gmax[-1])
+        ref_by_ts = pd.Series(ref, index=uts)
+        row_ref = ref_by_ts.reindex(ts).to_numpy()
+        lag = row_ref - dates
+        is_late = (row_ref != _NONE) & (lag > LATE_SLACK_DAYS)
+        rows += len(pdf)
+        if is_late.any():
+            late = pdf[is_late].copy()
+            late["lag_days"] = lag[is_late].astype("int32")
+            late_rows += int(is_late.sum())
+            max_lag = max(max_lag, int(lag[is_late].max()))
+            late["kind"] = "late"
+            late_out.append(late)
+    state.update((max_before, last_ts, max_at_last, rows, late_rows, max_lag))
+    summary = pd.DataFrame([{
+        "kind": "summary", "code_module": key[0], "code_presentation": key[1],
+        "rows": rows, "late_rows": late_rows, "max_lag_days": None if max_lag == _NONE else max_lag,
+    }])
+    out = pd.concat([*late_out, summary], ignore_index=True)
+    for f in LATE_OUTPUT.fields:
+        if f.name not in out.columns:
+            out[f.name] = None
+    yield out[[f.name for f in LATE_OUTPUT.fields]]
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
+import time
 
 import duckdb
 import pytest
@@ -13,6 +15,11 @@ from riskpath.session import local_session
 from riskpath.sources.tables import TABLE_NAMES
 
 
+# Collected timestamps are rendered in the process time zone; pin it to UTC like the session.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 def data_dir(scale: str) -> str:
     """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) under ``TEST_DATA_DIR``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -56,6 +63,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits: int):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
