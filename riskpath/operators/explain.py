@@ -58,21 +58,22 @@ def ancestors(nodes: DataFrame, key: list[str] = TREE_KEY) -> DataFrame:
     return result
 
 
-def leaf_paths(nodes: DataFrame, key: list[str] = TREE_KEY) -> DataFrame:
+def leaf_paths(nodes: DataFrame, key: list[str] = TREE_KEY, anc: DataFrame | None = None) -> DataFrame:
     """Root-to-leaf tests of every leaf: (key, leaf_id, step, node_id, feature, sign, threshold)."""
     leaf_ids = nodes.where(F.col("left_id").isNull()).select(*key, F.col("node_id").alias("node"))
-    return ancestors(nodes, key).join(leaf_ids, [*key, "node"], "inner").select(
+    anc = anc if anc is not None else ancestors(nodes, key)
+    return anc.join(leaf_ids, [*key, "node"], "inner").select(
         *key, F.col("node").alias("leaf_id"), (F.col("anc_depth") + 1).cast("int").alias("step"),
         F.col("anc").alias("node_id"), "feature", "sign", "threshold",
     )
 
 
-def leaf_ancestors(nodes: DataFrame, key: list[str] = TREE_KEY) -> DataFrame:
+def leaf_ancestors(nodes: DataFrame, key: list[str] = TREE_KEY, paths: DataFrame | None = None) -> DataFrame:
     """Each leaf with its ancestor ids from the root down (empty for a one-leaf tree)."""
     leaf_rows = nodes.where(F.col("left_id").isNull()).select(
         *key, F.col("node_id").alias("leaf_id"), "prediction"
     )
-    paths = leaf_paths(nodes, key).groupBy(*key, "leaf_id").agg(
+    paths = (paths if paths is not None else leaf_paths(nodes, key)).groupBy(*key, "leaf_id").agg(
         F.sort_array(F.collect_list(F.struct("step", "node_id"))).alias("_p")
     )
     return leaf_rows.join(paths, [*key, "leaf_id"], "left").select(
@@ -81,7 +82,7 @@ def leaf_ancestors(nodes: DataFrame, key: list[str] = TREE_KEY) -> DataFrame:
     )
 
 
-def nearest_foils(nodes: DataFrame, key: list[str] = TREE_KEY) -> DataFrame:
+def nearest_foils(nodes: DataFrame, key: list[str] = TREE_KEY, anc: DataFrame | None = None) -> DataFrame:
     """For each leaf, the closest leaf predicting another label.
 
     ``distance`` counts the internal nodes on the tree path between the two leaves (siblings: 1),
@@ -91,7 +92,7 @@ def nearest_foils(nodes: DataFrame, key: list[str] = TREE_KEY) -> DataFrame:
     an aggregation over (leaf, ancestor) pairs. A leaf's candidates are then, for each of its
     ancestors, that best leaf in the ancestor's other subtree: no leaf pairs are enumerated.
     """
-    anc = ancestors(nodes, key)
+    anc = anc if anc is not None else ancestors(nodes, key)
     leaf = nodes.where(F.col("left_id").isNull()).select(
         *key, F.col("node_id").alias("leaf"), F.col("depth").alias("leaf_depth"), "prediction"
     )
@@ -143,9 +144,10 @@ def merge_rules(tests: DataFrame, group_cols: list[str]) -> DataFrame:
     return agg.select(*group_cols, "feature", sign.alias("sign"), "low", "high")
 
 
-def _tests_from(nodes: DataFrame, foils: DataFrame, key: list[str], side: str) -> DataFrame:
+def _tests_from(nodes: DataFrame, foils: DataFrame, key: list[str], side: str,
+                paths: DataFrame | None = None) -> DataFrame:
     """Tests from the common ancestor down: of the leaf itself (``own``) or of its foil."""
-    paths = leaf_paths(nodes, key)
+    paths = paths if paths is not None else leaf_paths(nodes, key)
     depth = nodes.select(*key, F.col("node_id").alias("lca_id"), F.col("depth").alias("lca_depth"))
     f = foils.join(depth, [*key, "lca_id"], "inner")
     target = "leaf_id" if side == "own" else "foil_leaf_id"
@@ -156,16 +158,19 @@ def _tests_from(nodes: DataFrame, foils: DataFrame, key: list[str], side: str) -
     )
 
 
-def foil_rules(nodes: DataFrame, foils: DataFrame, key: list[str] = TREE_KEY) -> DataFrame:
+def foil_rules(nodes: DataFrame, foils: DataFrame, key: list[str] = TREE_KEY,
+               paths: DataFrame | None = None) -> DataFrame:
     """Per leaf: the merged rules of its foil's path from their common ancestor down."""
-    return merge_rules(_tests_from(nodes, foils, key, "foil"), [*key, "leaf_id"])
+    return merge_rules(_tests_from(nodes, foils, key, "foil", paths), [*key, "leaf_id"])
 
 
-def supporting_rules(nodes: DataFrame, foils: DataFrame, key: list[str] = TREE_KEY) -> DataFrame:
+def supporting_rules(nodes: DataFrame, foils: DataFrame, key: list[str] = TREE_KEY,
+                     paths: DataFrame | None = None, foil_merged: DataFrame | None = None) -> DataFrame:
     """Per leaf: its own merged rules from the common ancestor down, minus any rule equal to a
     foil rule on the same feature or mirroring it (other sign, shared boundary)."""
-    own = merge_rules(_tests_from(nodes, foils, key, "own"), [*key, "leaf_id"])
-    foil = foil_rules(nodes, foils, key).select(
+    own = merge_rules(_tests_from(nodes, foils, key, "own", paths), [*key, "leaf_id"])
+    foil_merged = foil_merged if foil_merged is not None else foil_rules(nodes, foils, key, paths)
+    foil = foil_merged.select(
         *key, "leaf_id", "feature", F.col("sign").alias("f_sign"),
         F.col("low").alias("f_low"), F.col("high").alias("f_high"),
     )

@@ -15,10 +15,43 @@ from riskpath.functions.joins import sized_broadcast
 from riskpath.operators import explain as ex
 from riskpath.operators.trees import FAIL, route_rows
 from riskpath.sources.tables import ENROLMENT
+from riskpath.sources.workspace import checkpoint_root
 
 ROW_KEY = ["horizon", *ENROLMENT]
 
 
+class LeafTables:
+    """The per-leaf tables of a node table, each computed once and checkpointed.
+
+    They are small (bounded by the tree sizes), so checkpointing them is cheap and keeps every
+    later join from re-deriving paths and foils from the node table.
+    """
+
+    def __init__(self, nodes: DataFrame, key: list[str]):
+        checkpoint_root(nodes.sparkSession)
+        self.key = key
+        self.nodes = nodes.checkpoint()
+        self.anc = ex.ancestors(self.nodes, key).checkpoint()
+        self.paths = ex.leaf_paths(self.nodes, key, self.anc).checkpoint()
+        self.foils = ex.nearest_foils(self.nodes, key, self.anc).checkpoint()
+        self.foil_rules = ex.foil_rules(self.nodes, self.foils, key, self.paths).checkpoint()
+        self.support = ex.supporting_rules(self.nodes, self.foils, key, self.paths, self.foil_rules).checkpoint()
+        self.leaf_ancestors = ex.leaf_ancestors(self.nodes, key, self.paths).checkpoint()
+
+
+# The most recent node table and its per-leaf tables (the reference keeps the id unique).
+_LAST: list[tuple[DataFrame, LeafTables]] = []
+
+
+def leaf_tables(nodes: DataFrame, key: list[str]) -> LeafTables:
+    """The checkpointed per-leaf tables of ``nodes`` (computed once per node DataFrame)."""
+    if _LAST and _LAST[0][0] is nodes and _LAST[0][1].key == key:
+        return _LAST[0][1]
+    tables = LeafTables(nodes, key)
+    _LAST[:] = [(nodes, tables)]
+    return tables
+
+
 def _tree_key_cols(key: list[str]) -> list[str]:
     return [k for k in key if k != "horizon"]
 
@@ -67,7 +100,7 @@ def leaf_segments(training: DataFrame, nodes: DataFrame, key: list[str],
         F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"),
         F.count(F.when(F.col("label") == FAIL, 1)).alias("fail_rows"),
     )
-    anc = ex.leaf_ancestors(nodes, key)
+    anc = leaf_tables(nodes, key).leaf_ancestors
     if "horizon" not in key:
         hs = horizons or list(range(1, FEATURE_MONTHS + 1))
         anc = anc.withColumn("horizon", F.explode(F.array(*[F.lit(h) for h in hs])))
@@ -82,7 +115,7 @@ def leaf_segments(training: DataFrame, nodes: DataFrame, key: list[str],
 def decision_paths(training: DataFrame, nodes: DataFrame, key: list[str]) -> DataFrame:
     """One row per (row, internal node passed): the test, the direction and the row's value."""
     r = routed(training, nodes, key).withColumn("_features", ex.feature_map(_numeric_columns(training)))
-    paths = ex.leaf_paths(nodes, key)
+    paths = leaf_tables(nodes, key).paths
     return ex.attach_per_leaf(r, paths, key).select(
         *_tree_key_cols(key), *ROW_KEY, "step", "node_id", "feature", "sign", "threshold",
         F.col("_features")[F.col("feature")].alias("value"),
@@ -96,15 +129,13 @@ def _numeric_columns(training: DataFrame) -> list[str]:
 
 def _with_foils(training: DataFrame, nodes: DataFrame, key: list[str]):
     r = routed(training, nodes, key).withColumn("_features", ex.feature_map(_numeric_columns(training)))
-    foils = ex.nearest_foils(nodes, key)
-    return r, foils
+    return r, leaf_tables(nodes, key)
 
 
 def contrastive_rules(training: DataFrame, nodes: DataFrame, key: list[str]) -> DataFrame:
     """Per row: the merged rules of its leaf's nearest foil that the row's values violate."""
-    r, foils = _with_foils(training, nodes, key)
-    rules = ex.foil_rules(nodes, foils, key)
-    joined = ex.attach_per_leaf(r, rules, key).withColumn(
+    r, lt = _with_foils(training, nodes, key)
+    joined = ex.attach_per_leaf(r, lt.foil_rules, key).withColumn(
         "value", F.col("_features")[F.col("feature")]
     )
     return joined.where(~ex.satisfies(F.col("value"), F.col("low"), F.col("high"))).select(
@@ -114,9 +145,8 @@ def contrastive_rules(training: DataFrame, nodes: DataFrame, key: list[str]) ->
 
 def supporting_rules(training: DataFrame, nodes: DataFrame, key: list[str]) -> DataFrame:
     """Per row: its own merged rules from the common ancestor down that the foil does not share."""
-    r, foils = _with_foils(training, nodes, key)
-    rules = ex.supporting_rules(nodes, foils, key)
-    return ex.attach_per_leaf(r, rules, key).select(
+    r, lt = _with_foils(training, nodes, key)
+    return ex.attach_per_leaf(r, lt.support, key).select(
         *_tree_key_cols(key), *ROW_KEY, "feature", "sign", "low", "high",
         F.col("_features")[F.col("feature")].alias("value"),
     )
@@ -132,8 +162,8 @@ def rule_sentences(training: DataFrame, nodes: DataFrame, key: list[str]) -> Dat
         *part, F.lit("path").alias("kind"), "step",
         ex.sample_sentence(F.col("feature"), F.col("sign"), low, high, F.col("value")).alias("sentence"),
     )
-    r, foils = _with_foils(training, nodes, key)
-    foil_r = ex.attach_per_leaf(r, ex.foil_rules(nodes, foils, key), key).withColumn(
+    r, lt = _with_foils(training, nodes, key)
+    foil_r = ex.attach_per_leaf(r, lt.foil_rules, key).withColumn(
         "value", F.col("_features")[F.col("feature")]
     )
     foil_s = ex.numbered_by_feature(foil_r, part).select(

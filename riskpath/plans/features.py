@@ -25,7 +25,9 @@ def prepare_enrolment_records(spark: SparkSession, tables_dir: str) -> DataFrame
 
     Writes the records as a stage table and exports them as header CSV with JSON lists.
     """
-    return FeaturePipeline(spark, tables_dir, "prepare_enrolment_records").prepared
+    pipeline = FeaturePipeline(spark, tables_dir, "prepare_enrolment_records")
+    pipeline.export_prepared_csv()
+    return pipeline.prepared
 
 
 def extend_enrolment_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The feature pipeline: raw extracts to training tables, one written stage at a time.
 
-Stages, each written to the job's workspace and read back (which cuts the lineage, so a lost
-executor recomputes from the last written stage, and a table used twice is computed once):
+Stages, each published once per input fingerprint and code version and read back by every job
+that needs it (which cuts the lineage, so a lost executor recomputes from the last written stage,
+and a table used by many jobs is computed once):
 
 1. ``prepared``: one nested record per enrolment (also exported as CSV with JSON lists).
 2. ``base_features`` then ``extended``: per-enrolment features, then the course average.
@@ -64,21 +65,26 @@ class FeaturePipeline:
     @cached_property
     def prepared(self) -> DataFrame:
         records = enr.prepare_enrolment_records(self.registered, self.clicks, self.submissions)
-        table = self.ws.write(records, "prepared")
+        return self.ws.publish(records, "prepared")
+
+    def export_prepared_csv(self) -> str:
+        """Export the nested records as header CSV, the two lists as JSON text."""
+        table = self.prepared
         export = table.select(
             *[F.to_json(c).alias(c) if c in ("vles", "assessments") else F.col(c) for c in table.columns]
         )
-        export.write.mode("overwrite").option("header", True).csv(self.ws.path("prepared_csv"))
-        return table
+        path = self.ws.path("prepared_csv")
+        export.write.mode("overwrite").option("header", True).csv(path)
+        return path
 
     @cached_property
     def base_features(self) -> DataFrame:
         base = enr.enrolment_base_features(self.registered, self.clicks, self.submissions)
-        return self.ws.write(base, "base_features")
+        return self.ws.publish(base, "base_features")
 
     @cached_property
     def extended(self) -> DataFrame:
-        return self.ws.write(enr.attach_course_difficulty(self.base_features), "extended")
+        return self.ws.publish(enr.attach_course_difficulty(self.base_features), "extended")
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -87,7 +93,7 @@ class FeaturePipeline:
 
     @cached_property
     def vocabulary_table(self) -> DataFrame:
-        return self.ws.write(enc.fit_vocabulary(self.scored), "vocabulary")
+        return self.ws.publish(enc.fit_vocabulary(self.scored), "vocabulary")
 
     @cached_property
     def vocabulary(self) -> dict[str, list[str]]:
@@ -104,7 +110,7 @@ class FeaturePipeline:
             *ENCODED_NUMERIC,
             *enc.flat_indicator_exprs(self.vocabulary),
         )
-        return self.ws.write(flat, "encoded")
+        return self.ws.publish(flat, "encoded")
 
     def _with_indicator_map(self, flat: DataFrame) -> DataFrame:
         return flat.select(
@@ -118,7 +124,7 @@ class FeaturePipeline:
 
     @cached_property
     def bounds_table(self) -> DataFrame:
-        return self.ws.write(enc.fit_min_max(self.encoded_flat), "scaler_bounds")
+        return self.ws.publish(enc.fit_min_max(self.encoded_flat), "scaler_bounds")
 
     @cached_property
     def bounds(self) -> dict[str, tuple[float | None, float | None]]:
@@ -127,13 +133,12 @@ class FeaturePipeline:
     @cached_property
     def scaled(self) -> DataFrame:
         scaled_flat = enc.scale_features(self.encoded_flat, self.bounds)
-        return self._with_indicator_map(self.ws.write(scaled_flat, "scaled"))
+        return self._with_indicator_map(self.ws.publish(scaled_flat, "scaled"))
 
     @cached_property
     def horizons(self) -> DataFrame:
         both = enc.cut_horizons(self.encoded, "raw").unionByName(enc.cut_horizons(self.scaled, "scaled"))
-        return self.ws.write(both, "horizons", partition_by=["variant", "horizon"],
-                             replace_partitions_only=True)
+        return self.ws.publish(both, "horizons", partition_by=["variant", "horizon"])
 
     def training(self, test_percent: int = DEFAULT_TEST_PERCENT, seed: int = DEFAULT_SEED) -> DataFrame:
         """Training rows of every horizon, with a split that is the same in every horizon."""
@@ -142,8 +147,7 @@ class FeaturePipeline:
             raw = self.horizons.where(F.col("variant") == "raw").drop("variant")
             rows = enc.training_features(raw, self.vocabulary)
             split = stratified_split(rows, ENROLMENT, ["horizon", "label"], test_percent, seed)
-            self.__dict__[name] = self.ws.write(split, name, partition_by=["horizon"],
-                                                replace_partitions_only=True)
+            self.__dict__[name] = self.ws.publish(split, name, partition_by=["horizon"])
         return self.__dict__[name]
 
     def training_at(self, horizon: int, **kw) -> DataFrame:

@@ -12,6 +12,8 @@ import hashlib
 import os
 import tempfile
 import threading
+import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +71,22 @@ def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
     return digest.hexdigest()[:16]
 
 
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """A short hash of the library's source, so stored stages never outlive the code that made
+    them."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                path = os.path.join(folder, name)
+                digest.update(os.path.relpath(path, root).encode())
+                with open(path, "rb") as fh:
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
 class Workspace:
     """Folders for one job over one input folder."""
 
@@ -86,6 +104,30 @@ class Workspace:
         """A folder shared by all jobs over the same input (the model store)."""
         return "/".join([self.data_root, *parts])
 
+    def stage_path(self, name: str) -> str:
+        return f"{self.data_root}/stages/{code_version()}/{name}"
+
+    def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """A pipeline stage shared by every job over the same input and code version.
+
+        Computed and written once: the first job writes it to a private folder and renames it
+        into place, so readers only ever see a complete stage; later jobs read it. A write that
+        was stopped leaves only its private folder, and the next job writes the stage again.
+        """
+        final = self.stage_path(name)
+        if not committed(self.spark, final):
+            tmp = f"{final}.tmp-{uuid.uuid4().hex}"
+            writer = df.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(tmp)
+            fs, final_path = _hadoop_fs(self.spark, final)
+            _, tmp_path = _hadoop_fs(self.spark, tmp)
+            fs.mkdirs(final_path.getParent())
+            if fs.exists(final_path) or not fs.rename(tmp_path, final_path):
+                fs.delete(tmp_path, True)
+        return self.spark.read.parquet(final)
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               replace_partitions_only: bool = False) -> DataFrame:
         """Write a stage table and return it read back, cutting the lineage.
