@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskpath.functions.calendar import course_month
 from riskpath.functions.joins import sized_broadcast
 from riskpath.operators.clicks import MONTH_COLUMNS, daily_site_clicks, monthly_click_pivot
-from riskpath.operators.submissions import SLOT_COLUMNS, first_assessment_slots, weighted_average_scores
+from riskpath.operators.submissions import SLOT_COLUMNS, submission_slots, weighted_average_scores
 from riskpath.sources.tables import ENROLMENT, PRESENTATION
 
 INFO_COLUMNS = [
@@ -94,8 +94,7 @@ def prepare_enrolment_records(
 def submission_features(subs: DataFrame) -> DataFrame:
     """Per enrolment: submission count, weighted average and the first seven scores."""
     averages = weighted_average_scores(subs)
-    slots = first_assessment_slots(subs).drop("submissions")
-    return averages.join(slots, ENROLMENT, "inner").withColumnRenamed(
+    return averages.join(submission_slots(subs), ENROLMENT, "inner").withColumnRenamed(
         "submissions", "assessments_amount"
     )
 

@@ -87,29 +87,29 @@ FROM s GROUP BY ALL
 """
 
 
-def first_assessment_slots(subs: DataFrame, slots: int = FIRST_SLOTS) -> DataFrame:
-    """Per enrolment: submission count and the scores of its first ``slots`` submissions.
+def submission_slots(subs: DataFrame, slots: int = FIRST_SLOTS) -> DataFrame:
+    """Per enrolment: the scores of its first ``slots`` submissions in submission order.
 
     ``row_number() <= slots`` lets Spark insert a partial group limit before the shuffle, so a
     very active enrolment sends at most ``slots`` rows per map task.
     """
     w = Window.partitionBy(*ENROLMENT).orderBy(*submission_order())
-    first = (
+    return (
         subs.select(*ENROLMENT, "date_submitted", "id_assessment", "score_value")
         .withColumn("_slot", F.row_number().over(w))
         .where(F.col("_slot") <= slots)
         .groupBy(*ENROLMENT)
-        .agg(
-            *[
-                F.max(F.when(F.col("_slot") == i, F.col("score_value"))).alias(
-                    f"assessment_{i}_score"
-                )
-                for i in range(1, slots + 1)
-            ]
-        )
+        .agg(*[
+            F.max(F.when(F.col("_slot") == i, F.col("score_value"))).alias(f"assessment_{i}_score")
+            for i in range(1, slots + 1)
+        ])
     )
+
+
+def first_assessment_slots(subs: DataFrame, slots: int = FIRST_SLOTS) -> DataFrame:
+    """Per enrolment: submission count and the scores of its first ``slots`` submissions."""
     counts = subs.groupBy(*ENROLMENT).agg(F.count(F.lit(1)).alias("submissions"))
-    return counts.join(first, ENROLMENT, "inner").select(
+    return counts.join(submission_slots(subs, slots), ENROLMENT, "inner").select(
         *ENROLMENT, "submissions", *[f"assessment_{i}_score" for i in range(1, slots + 1)]
     )
 

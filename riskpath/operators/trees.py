@@ -164,33 +164,51 @@ def collect_trees(nodes: DataFrame, key: list[str] = TREE_KEY) -> dict[tuple, li
     return trees
 
 
-def leaf_expression(tree: list[dict], value_of: Callable[[str], Column]) -> Column:
-    """Nested ``CASE WHEN`` giving the leaf id a row reaches (``value <= threshold`` left)."""
+def sql_string(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def leaf_expression_sql(tree: list[dict], value_of: Callable[[str], str]) -> str:
+    """SQL ``CASE WHEN`` giving the leaf id a row reaches (``value <= threshold`` goes left).
+
+    Built as text and parsed once: generating it through Column objects costs one driver round
+    trip per node.
+    """
     by_id = {n["node_id"]: n for n in tree}
 
-    def build(node_id: int) -> Column:
+    def build(node_id: int) -> str:
         n = by_id[node_id]
         if n["left_id"] is None:
-            return F.lit(node_id)
-        return F.when(
-            value_of(n["feature"]) <= F.lit(float(n["threshold"])), build(n["left_id"])
-        ).otherwise(build(n["right_id"]))
+            return str(int(node_id))
+        return (f"CASE WHEN {value_of(n['feature'])} <= CAST('{float(n['threshold'])!r}' AS DOUBLE) "
+                f"THEN {build(n['left_id'])} ELSE {build(n['right_id'])} END")
+
+    return build(0)
+
 
-    return build(0).cast("int")
+def leaf_expression(tree: list[dict], value_of: Callable[[str], str]) -> Column:
+    return F.expr(f"CAST({leaf_expression_sql(tree, value_of)} AS INT)")
 
 
-def training_value_of(columns: Iterable[str], map_col: str = "region_indicators") -> Callable[[str], Column]:
-    """Feature lookup for training rows: a column by name, else a key of the indicator map."""
+def training_value_of(columns: Iterable[str], map_col: str = "region_indicators") -> Callable[[str], str]:
+    """Feature lookup for training rows (SQL text): a column by name, else a key of the map."""
     present = set(columns)
 
-    def value_of(name: str) -> Column:
-        return F.col(name).cast("double") if name in present else F.col(map_col).getItem(name)
+    def value_of(name: str) -> str:
+        if name in present:
+            return f"CAST({sql_ident(name)} AS DOUBLE)"
+        return f"{sql_ident(map_col)}[{sql_string(name)}]"
 
     return value_of
 
 
 def route_rows(rows: DataFrame, nodes: DataFrame, key: list[str] = TREE_KEY,
-               value_of: Callable[[str], Column] | None = None) -> DataFrame:
+               value_of: Callable[[str], str] | None = None) -> DataFrame:
     """Add ``leaf_id`` (and the tree key columns not already in ``rows``) for every tree whose
     key matches the row.
 
@@ -204,16 +222,13 @@ def route_rows(rows: DataFrame, nodes: DataFrame, key: list[str] = TREE_KEY,
     for k in missing:
         values = sorted({t[key.index(k)] for t in trees})
         out = out.withColumn(k, F.explode(F.array(*[F.lit(v) for v in values])))
-    case = None
-    for tkey, tree in trees.items():
-        cond = None
-        for k, v in zip(key, tkey):
-            c = F.col(k) == F.lit(v)
-            cond = c if cond is None else cond & c
-        expr = leaf_expression(tree, value_of)
-        case = F.when(cond, expr) if case is None else case.when(cond, expr)
-    if case is None:
+    if not trees:
         return out.withColumn("leaf_id", F.lit(None).cast("int")).limit(0)
+    branches = []
+    for tkey, tree in trees.items():
+        cond = " AND ".join(f"{sql_ident(k)} = {int(v)}" for k, v in zip(key, tkey))
+        branches.append(f"WHEN {cond} THEN {leaf_expression_sql(tree, value_of)}")
+    case = F.expr("CAST(CASE " + " ".join(branches) + " END AS INT)")
     return out.withColumn("leaf_id", case).where(F.col("leaf_id").isNotNull())
 
 
