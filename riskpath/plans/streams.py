@@ -72,3 +72,19 @@ def stream_score_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.score_quarantine(spark, stream_source(spark, tables_dir, "student_assessment"),
                                  read_table(spark, tables_dir, "assessments"),
                                  ws.path("out"), ws.path("checkpoint"))
+
+
+def stream_at_risk_alerts(spark: SparkSession, tables_dir: str, importance: int = 1) -> DataFrame:
+    """Alert when a streaming enrolment first reaches an at-risk leaf of the stored tree for its
+    current month (trees of the sweep at ``importance``)."""
+    from pyspark.sql import functions as F
+
+    from riskpath.plans.modeling import TreeStore
+    from riskpath.plans.pipeline import FeaturePipeline
+
+    pipeline = FeaturePipeline(spark, tables_dir, "stream_at_risk_alerts")
+    trees = TreeStore(pipeline).ensure().where(F.col("importance") == importance).drop("importance")
+    ws = pipeline.ws
+    return jobs.at_risk_alerts(spark, stream_source(spark, tables_dir, "student_vle"),
+                               read_table(spark, tables_dir, "vle"), pipeline.training(), trees,
+                               ws.path("alerts"), ws.path("checkpoint"))

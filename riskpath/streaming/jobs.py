@@ -26,6 +26,7 @@ from riskpath.functions.scores import is_junk_score, parse_score
 from riskpath.operators.clicks import MONTH_COLUMNS
 from riskpath.operators.submissions import average_score_expr
 from riskpath.sources.tables import ENROLMENT, PRESENTATION, SCHEMAS
+from riskpath.sources.workspace import path_exists
 from riskpath.streaming.late_state import LATE_OUTPUT, LATE_STATE, late_rows
 
 CLICK_COLUMNS = [f.name for f in SCHEMAS["student_vle"].fields]
@@ -229,3 +230,71 @@ UNION ALL
 SELECT id_assessment, id_student, date_submitted, is_banked, score, 'unknown_assessment'
 FROM student_assessment WHERE id_assessment NOT IN (SELECT id_assessment FROM assessments)
 """
+
+
+# At-risk alerts ------------------------------------------------------------------------------
+
+ALERT_SCHEMA = T.StructType([
+    T.StructField("code_module", T.StringType()),
+    T.StructField("code_presentation", T.StringType()),
+    T.StructField("id_student", T.LongType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("horizon", T.IntegerType()),
+    T.StructField("leaf_id", T.IntegerType()),
+    T.StructField("fail_share", T.DoubleType()),
+    T.StructField("alerted_at", T.TimestampType()),
+    T.StructField("batch_id", T.IntegerType()),
+])
+
+def at_risk_alerts(spark: SparkSession, source: str, vle: DataFrame, features: DataFrame,
+                   trees: DataFrame, out_dir: str, checkpoint: str,
+                   max_files_per_trigger: int = 1) -> DataFrame:
+    """Alert when a streaming enrolment first reaches an at-risk leaf of the tree for its current
+    month.
+
+    The state store keeps each enrolment's monthly clicks and latest course month. Every
+    micro-batch re-scores the enrolments it changed: their row of ``features`` at the current
+    horizon (month, at most 7) gets the streamed monthly clicks and their mean, is routed through
+    that horizon's tree (``trees`` keyed by ``horizon``), and alerts when the leaf predicts Fail.
+    Enrolments already alerted in an earlier batch are skipped, so each alerts once. Alerts are
+    written per batch (replays rewrite the same folder).
+    """
+    from riskpath.operators.trees import FAIL, route_rows
+
+    clicks = read_stream(spark, source, "student_vle", max_files_per_trigger)
+    sites = F.broadcast(vle.select(*PRESENTATION, "id_site"))
+    known = clicks.join(sites, [*PRESENTATION, "id_site"], "inner").withColumn("month", course_month("date"))
+    per = known.groupBy(*ENROLMENT).agg(
+        F.max("month").alias("month"),
+        F.max("logged_at").alias("last_logged_at"),
+        *[F.sum(F.when(F.col("month") == m, F.col("sum_click")).otherwise(F.lit(0))).cast("double").alias(c)
+          for m, c in enumerate(MONTH_COLUMNS, start=1)],
+    )
+    leaf_verdict = trees.select("horizon", F.col("node_id").alias("leaf_id"), "prediction",
+                                (F.col("fail_weight") / (F.col("fail_weight") + F.col("pass_weight"))).alias("fail_share"))
+    static = features.drop(*MONTH_COLUMNS, "vle_click_average")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        current = batch.withColumn("horizon", F.least(F.col("month"), F.lit(len(MONTH_COLUMNS))))
+        h = F.col("horizon")
+        months = [F.when(F.lit(i) <= h, F.col(c)).alias(c) for i, c in enumerate(MONTH_COLUMNS, start=1)]
+        present = sum((F.when(F.lit(i) <= h, F.lit(1)).otherwise(F.lit(0)) for i in range(1, len(MONTH_COLUMNS) + 1)), F.lit(0))
+        total = sum((F.coalesce(F.when(F.lit(i) <= h, F.col(c)), F.lit(0.0)) for i, c in enumerate(MONTH_COLUMNS, start=1)), F.lit(0.0))
+        rows = current.select(*ENROLMENT, "horizon", "month", "last_logged_at", *months,
+                              (total / present).alias("vle_click_average"))
+        scored = route_rows(rows.join(static, [*ENROLMENT, "horizon"], "inner"), trees, ["horizon"])
+        flagged = scored.join(F.broadcast(leaf_verdict), ["horizon", "leaf_id"], "inner").where(
+            F.col("prediction") == FAIL)
+        previous = f"{out_dir}/alerts"
+        if path_exists(spark, previous):
+            earlier = spark.read.schema(ALERT_SCHEMA).parquet(previous).where(
+                F.col("batch_id") < batch_id).select(*ENROLMENT)
+            flagged = flagged.join(earlier, ENROLMENT, "left_anti")
+        flagged.select(*ENROLMENT, F.col("month").cast("int").alias("month"), "horizon", "leaf_id",
+                       "fail_share", F.col("last_logged_at").alias("alerted_at")).write.mode("overwrite").parquet(
+            f"{previous}/batch_id={batch_id}")
+
+    _run(per.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
+    if path_exists(spark, f"{out_dir}/alerts"):
+        return spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/alerts")
+    return spark.createDataFrame([], ALERT_SCHEMA)

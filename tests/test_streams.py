@@ -87,3 +87,21 @@ def test_upsert_survives_restart_and_batching(spark, sf0001, landing):
     assert_matches_sql(result, sf0001, jobs.STREAM_DAILY_CLICK_UPSERT_SQL)
     dedup = jobs.dedup_clicks(spark, inbox, os.path.join(out, "dedup"), os.path.join(out, "cp2"))
     assert_matches_sql(dedup, sf0001, jobs.STREAM_CLICK_DEDUP_SQL)
+
+
+def test_at_risk_alerts_fire_once_per_enrolment(spark, sf001):
+    from riskpath.plans.modeling import TreeStore
+    from riskpath.plans.pipeline import FeaturePipeline
+
+    pipeline = FeaturePipeline(spark, sf001, "alerts_test")
+    trees = TreeStore(pipeline).ensure().where("importance = 1").drop("importance")
+    out = tempfile.mkdtemp(prefix="riskpath-out-")
+    alerts = streams.stream_at_risk_alerts(spark, sf001)
+    again = jobs.at_risk_alerts(spark, streams.stream_source(spark, sf001, "student_vle"),
+                                read_table(spark, sf001, "vle"), pipeline.training(), trees,
+                                os.path.join(out, "alerts"), os.path.join(out, "cp"))
+    for df in (alerts, again):
+        assert df.groupBy("code_module", "code_presentation", "id_student").count().where("count > 1").count() == 0
+        keys = pipeline.training().select("code_module", "code_presentation", "id_student").distinct()
+        assert df.join(keys, ["code_module", "code_presentation", "id_student"], "left_anti").count() == 0
+        assert df.where("horizon > 7 OR horizon < 1 OR fail_share < 0.5").count() == 0
