@@ -420,3 +420,72 @@ c AS (
 SELECT step, stage, enrolments, COALESCE(lag(enrolments) OVER (ORDER BY step) - enrolments, 0) AS dropped
 FROM c
 """
+
+
+def activity_type_engagement_by_outcome(student_info: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per final result and activity type: enrolments that used that kind of material, their
+    clicks on it, and clicks per such enrolment.
+
+    Clicks are reduced to (enrolment, activity type) first, so the join to the outcomes sees one
+    row per pair.
+    """
+    per = clicks.groupBy(*ENROLMENT, "activity_type").agg(F.sum("sum_click").alias("c"))
+    outcome = distinct_enrolments(student_info).select(*ENROLMENT, "final_result")
+    return per.join(outcome, ENROLMENT, "inner").groupBy("final_result", "activity_type").agg(
+        F.count(F.lit(1)).alias("enrolments"),
+        F.sum("c").cast("bigint").alias("clicks"),
+        (F.sum("c") / F.count(F.lit(1))).alias("clicks_per_enrolment"),
+    )
+
+
+ACTIVITY_TYPE_ENGAGEMENT_BY_OUTCOME_SQL = """
+WITH per AS (
+  SELECT v.code_module, v.code_presentation, v.id_student, s.activity_type, SUM(v.sum_click) AS c
+  FROM student_vle v JOIN vle s ON s.code_module = v.code_module
+   AND s.code_presentation = v.code_presentation AND s.id_site = v.id_site
+  GROUP BY ALL),
+o AS (SELECT DISTINCT code_module, code_presentation, id_student, final_result FROM student_info)
+SELECT final_result, activity_type, COUNT(*) AS enrolments, SUM(c) AS clicks,
+       SUM(c) / COUNT(*) AS clicks_per_enrolment
+FROM per JOIN o USING (code_module, code_presentation, id_student)
+GROUP BY ALL
+"""
+
+
+def registration_lead_outcomes(student_info: DataFrame, student_registration: DataFrame) -> DataFrame:
+    """Outcome mix by how long before the start an enrolment registered, in 30-day bands.
+
+    Band 0 holds registrations in the last 30 days before the start or after it; band b holds
+    those 30*b to 30*b+29 days before. Enrolments without a registration day are left out.
+    """
+    d = F.col("date_registration")
+    rows = distinct_enrolments(student_info).select(*ENROLMENT, "final_result").join(
+        student_registration.select(*ENROLMENT, "date_registration"), ENROLMENT, "inner"
+    ).where(d.isNotNull()).withColumn(
+        "lead_band", (F.greatest(-d, F.lit(0)) / F.lit(30)).cast("int")
+    )
+    outcome = F.col("final_result")
+    return rows.groupBy("lead_band").agg(
+        F.count(F.lit(1)).alias("enrolments"),
+        F.count(F.when(outcome == "Withdrawn", 1)).alias("withdrawn"),
+        F.count(F.when(outcome == "Fail", 1)).alias("failed"),
+        F.count(F.when(outcome == "Pass", 1)).alias("passed"),
+        F.count(F.when(outcome == "Distinction", 1)).alias("distinctions"),
+        F.avg((outcome == "Withdrawn").cast("double")).alias("withdrawn_share"),
+    )
+
+
+REGISTRATION_LEAD_OUTCOMES_SQL = """
+WITH e AS (
+  SELECT i.final_result, CAST(floor(greatest(-r.date_registration, 0) / 30) AS INTEGER) AS lead_band
+  FROM (SELECT DISTINCT code_module, code_presentation, id_student, final_result FROM student_info) i
+  JOIN student_registration r USING (code_module, code_presentation, id_student)
+  WHERE r.date_registration IS NOT NULL)
+SELECT lead_band, COUNT(*) AS enrolments,
+       COUNT(*) FILTER (WHERE final_result = 'Withdrawn') AS withdrawn,
+       COUNT(*) FILTER (WHERE final_result = 'Fail') AS failed,
+       COUNT(*) FILTER (WHERE final_result = 'Pass') AS passed,
+       COUNT(*) FILTER (WHERE final_result = 'Distinction') AS distinctions,
+       AVG(CASE WHEN final_result = 'Withdrawn' THEN 1.0 ELSE 0.0 END) AS withdrawn_share
+FROM e GROUP BY ALL
+"""

@@ -109,3 +109,15 @@ def enrolment_join_loss_report(spark: SparkSession, tables_dir: str) -> DataFram
         _clicks(spark, tables_dir),
         _submissions(spark, tables_dir),
     )
+
+
+def activity_type_engagement_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which kinds of material students of each final result use, and how much."""
+    return enr.activity_type_engagement_by_outcome(read_table(spark, tables_dir, "student_info"),
+                                                   _clicks(spark, tables_dir))
+
+
+def registration_lead_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome mix by registration lead time, in 30-day bands before the start."""
+    return enr.registration_lead_outcomes(read_table(spark, tables_dir, "student_info"),
+                                          read_table(spark, tables_dir, "student_registration"))

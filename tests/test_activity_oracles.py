@@ -24,6 +24,8 @@ CASES = [
     (activity.withdrawals_by_month, enr_ops.WITHDRAWALS_BY_MONTH_SQL),
     (activity.student_attempt_history, enr_ops.STUDENT_ATTEMPT_HISTORY_SQL),
     (activity.preview_enrolments, enr_ops.PREVIEW_ENROLMENTS_SQL),
+    (activity.activity_type_engagement_by_outcome, enr_ops.ACTIVITY_TYPE_ENGAGEMENT_BY_OUTCOME_SQL),
+    (activity.registration_lead_outcomes, enr_ops.REGISTRATION_LEAD_OUTCOMES_SQL),
 ]
 
 
