@@ -77,3 +77,32 @@ def rule_counts(quarantined: DataFrame) -> DataFrame:
     return rules.join(counts, ["table_name", "rule"], "left").select(
         "table_name", "rule", F.coalesce(F.col("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows")
     )
+
+
+# Reference SQL (DuckDB) for the rule counts.
+VALIDATE_RAW_EXTRACTS_SQL = """
+SELECT 'student_assessment' AS table_name, 'score_not_numeric' AS rule, COUNT(*) AS bad_rows
+FROM student_assessment WHERE score IS NOT NULL AND trim(score) NOT IN ('', '?')
+  AND NOT regexp_full_match(trim(score), '[+-]?[0-9]+(\\.[0-9]+)?')
+UNION ALL SELECT 'student_assessment', 'unknown_assessment', COUNT(*) FROM student_assessment
+  WHERE id_assessment NOT IN (SELECT id_assessment FROM assessments)
+UNION ALL SELECT 'student_assessment', 'repeated_row',
+  (SELECT COUNT(*) FROM student_assessment) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM student_assessment))
+UNION ALL SELECT 'student_vle', 'unknown_site', COUNT(*) FROM student_vle v WHERE NOT EXISTS (
+  SELECT 1 FROM vle s WHERE s.code_module = v.code_module AND s.code_presentation = v.code_presentation
+    AND s.id_site = v.id_site)
+UNION ALL SELECT 'student_vle', 'unknown_enrolment', COUNT(*) FROM student_vle v WHERE NOT EXISTS (
+  SELECT 1 FROM student_info i WHERE i.code_module = v.code_module AND i.code_presentation = v.code_presentation
+    AND i.id_student = v.id_student)
+UNION ALL SELECT 'student_vle', 'repeated_row',
+  (SELECT COUNT(*) FROM student_vle) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM student_vle))
+UNION ALL SELECT 'student_registration', 'unknown_enrolment', COUNT(*) FROM student_registration r WHERE NOT EXISTS (
+  SELECT 1 FROM student_info i WHERE i.code_module = r.code_module AND i.code_presentation = r.code_presentation
+    AND i.id_student = r.id_student)
+UNION ALL SELECT 'student_info', 'missing_registration', COUNT(*) FROM (
+  SELECT DISTINCT code_module, code_presentation, id_student FROM student_info) i WHERE NOT EXISTS (
+  SELECT 1 FROM student_registration r WHERE i.code_module = r.code_module
+    AND i.code_presentation = r.code_presentation AND i.id_student = r.id_student)
+UNION ALL SELECT 'student_info', 'repeated_row',
+  (SELECT COUNT(*) FROM student_info) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM student_info))
+"""

@@ -93,3 +93,53 @@ def describe_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "min", "p25", "p50", "p75", "max")],
     )
     return nums.unionByName(texts)
+
+
+def _numeric_columns_by_table() -> list[tuple[str, str, str]]:
+    """(table, column, SQL value expression) for every numeric column, plus the parsed score."""
+    from riskpath.sources.tables import SCHEMAS
+
+    out = []
+    for name in TABLE_NAMES:
+        for f in SCHEMAS[name].fields:
+            if f.dataType.simpleString() in ("int", "bigint", "double"):
+                out.append((name, f.name, f"CAST({f.name} AS DOUBLE)"))
+        if name == "student_assessment":
+            out.append((name, "score", "CASE WHEN regexp_full_match(trim(score), '[+-]?[0-9]+(\\.[0-9]+)?') "
+                                       "THEN CAST(trim(score) AS DOUBLE) END"))
+    return out
+
+
+# Reference SQL (DuckDB) for the profile of the raw tables.
+PROFILE_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(v) AS count, AVG(v) AS mean, "
+    f"STDDEV_SAMP(v) AS std, MIN(v) AS min, QUANTILE_CONT(v, 0.25) AS p25, QUANTILE_CONT(v, 0.5) AS p50, "
+    f"QUANTILE_CONT(v, 0.75) AS p75, MAX(v) AS max FROM (SELECT {e} AS v FROM {t})"
+    for t, c, e in _numeric_columns_by_table()
+)
+
+# Reference SQL (DuckDB) for the six histograms.
+NUMERIC_HISTOGRAMS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, b.bin,
+       lo + (b.bin - 1) * (hi - lo) / {n} AS lower,
+       CASE WHEN b.bin = {n} THEN hi ELSE lo + b.bin * (hi - lo) / {n} END AS upper,
+       (SELECT COUNT(*) FROM ({src}) x WHERE x.v IS NOT NULL AND
+          least(CAST(floor((x.v - lo) * {n} / (hi - lo)) AS BIGINT) + 1, {n}) = b.bin) AS count
+FROM (SELECT CASE WHEN MIN(v) = MAX(v) THEN MIN(v) - 0.5 ELSE MIN(v) END AS lo,
+             CASE WHEN MIN(v) = MAX(v) THEN MAX(v) + 0.5 ELSE MAX(v) END AS hi FROM ({src})) m,
+     (SELECT range AS bin FROM range(1, {n} + 1)) b"""
+    for t, c, n, src in [
+        (t, c, n, f"SELECT " + (
+            "CASE WHEN regexp_full_match(trim(score), '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(score) AS DOUBLE) END"
+            if (t, c) == ("student_assessment", "score") else f"CAST({c} AS DOUBLE)") + f" AS v FROM {t}")
+        for t, c, n in HISTOGRAMS
+    ]
+)
+
+# Reference SQL (DuckDB) for the frequency tables.
+CATEGORY_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, value, count,
+       CAST(row_number() OVER (ORDER BY count DESC, value) AS INTEGER) AS rank
+FROM (SELECT CAST({c} AS VARCHAR) AS value, COUNT(*) AS count FROM {t} WHERE {c} IS NOT NULL GROUP BY 1)"""
+    for t, cols in VALUE_COUNTS for c in cols
+)
