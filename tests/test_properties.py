@@ -134,6 +134,7 @@ def test_nearest_foils_match_brute_force(spark):
 
 
 def test_naive_bayes_matches_brute_force(spark):
+    # Made-up labelled rows with two categorical features for the test.
     rng = random.Random(3)
     classes = ["Distinction", "Fail", "Pass", "Withdrawn"]
     rows = []
