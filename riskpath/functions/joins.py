@@ -22,3 +22,17 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def materialized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Like ``sized_broadcast`` for a small table derived from large inputs.
+
+    The table is checkpointed first (to the session's checkpoint directory), so counting it and
+    broadcasting it read the stored result instead of recomputing its lineage twice.
+    """
+    from riskpath.sources.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    n = stored.limit(limit + 1).count()
+    return F.broadcast(stored) if n <= limit else stored

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpath.functions.calendar import FEATURE_MONTHS, course_month
-from riskpath.functions.joins import sized_broadcast
+from riskpath.functions.joins import materialized_broadcast, sized_broadcast
 from riskpath.sources.tables import ENROLMENT, PRESENTATION
 
 SITE_KEY = [*PRESENTATION, "id_site"]
@@ -139,6 +139,7 @@ def approx_distinct_students(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("id_student", rsd).alias("approx_students"),
     )
+    approx = materialized_broadcast(approx)
     small = approx.where(F.col("approx_students") < EXACT_DISTINCT_BELOW).select(*keys)
     exact = (
         clicks.join(F.broadcast(small), keys, "left_semi")

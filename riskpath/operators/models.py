@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpath.functions.joins import sized_broadcast
+from riskpath.functions.joins import materialized_broadcast
 
 # Refuse more classes than this: the per-class columns are generated from the class list.
 MAX_CLASSES = 100
@@ -92,7 +92,7 @@ def naive_bayes(long: DataFrame, id_cols: list[str], target: str = "final_result
          - F.log(F.lit(alpha) / (nc_col + F.lit(alpha) * vf_col))).alias("delta"),
     )
     test = long.where(F.col(split_col) == "test")
-    matched = test.join(sized_broadcast(adjust), ["feature", "value"], "left")
+    matched = test.join(materialized_broadcast(adjust), ["feature", "value"], "left")
     per_row = matched.groupBy(*id_cols, target).agg(*[
         F.sum(F.when(F.col("_class") == c, F.col("delta"))).alias(f"_adj{i}") for i, c in enumerate(classes)
     ])

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskpath.functions.joins import sized_broadcast
+from riskpath.functions.joins import materialized_broadcast
 
 QUANTILES = (0.25, 0.5, 0.75)
 QUANTILE_BUCKETS = 128
@@ -55,7 +55,8 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], probs=QUANTILES,
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", fracs, 20 * buckets).alias("bounds"),
     )
-    vcb = vc.join(sized_broadcast(stats.select(*g, "bounds")), g, "inner").withColumn(
+    stats = materialized_broadcast(stats)
+    vcb = vc.join(stats.select(*g, "bounds"), g, "inner").withColumn(
         "bucket", F.size(F.filter("bounds", lambda b: b < F.col("value")))
     ).drop("bounds")
     per_bucket = vcb.groupBy(*g, "bucket").agg(F.sum("c").alias("bc"))
@@ -73,15 +74,15 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], probs=QUANTILES,
             F.struct(F.lit("hi").alias("side"), F.least(F.floor("pos") + 2, F.col("n")).cast("bigint").alias("r")),
         )).alias("s"),
     ).select(*g, "qi", "frac", "s.side", "s.r")
-    located = targets.join(sized_broadcast(per_bucket), g, "inner").where(
+    located = targets.join(materialized_broadcast(per_bucket), g, "inner").where(
         (F.col("r") > F.col("start")) & (F.col("r") <= F.col("start") + F.col("bc"))
     ).select(*g, "qi", "frac", "side", "r", "bucket", "start")
-    needed = located.select(*g, "bucket", "start").distinct()
-    ranked = vcb.join(sized_broadcast(needed), [*g, "bucket"], "inner").withColumn(
+    located = materialized_broadcast(located)
+    ranked = vcb.join(located.select(*g, "bucket", "start").distinct(), [*g, "bucket"], "inner").withColumn(
         "end", F.col("start") + F.sum("c").over(Window.partitionBy(*g, "bucket").orderBy("value"))
     )
     picked = ranked.join(
-        sized_broadcast(located.drop("start")), [*g, "bucket"], "inner"
+        located.drop("start"), [*g, "bucket"], "inner"
     ).where((F.col("r") > F.col("end") - F.col("c")) & (F.col("r") <= F.col("end")))
     both = picked.groupBy(*g, "qi", "frac").agg(
         F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("v_lo"),
@@ -138,7 +139,7 @@ def histogram(long: DataFrame, group_cols: list[str], bins: Column) -> DataFrame
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
     )
-    b = sized_broadcast(bounds)
+    b = materialized_broadcast(bounds)
     binned = values.join(b, group_cols, "inner").select(
         *group_cols,
         F.least(
@@ -146,7 +147,7 @@ def histogram(long: DataFrame, group_cols: list[str], bins: Column) -> DataFrame
             F.col("n"),
         ).cast("int").alias("bin"),
     ).groupBy(*group_cols, "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = bounds.select(*group_cols, "n", "lo", "hi", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("bin"))
+    grid = b.select(*group_cols, "n", "lo", "hi", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("bin"))
     width = (F.col("hi") - F.col("lo")) / F.col("n")
     return grid.join(binned, [*group_cols, "bin"], "left").select(
         *group_cols,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskpath.functions.joins import sized_broadcast
+from riskpath.functions.joins import materialized_broadcast
 
 DEFAULT_TEST_PERCENT = 10
 DEFAULT_SEED = 32
@@ -49,7 +49,7 @@ def stratified_split(
         test_quota(F.sum("_nb").over(per_stratum), test_percent).alias("_quota"),
     )
     in_bucket = Window.partitionBy(*strata_cols, "_b").orderBy("_h", *key_cols)
-    ranked = hashed.join(sized_broadcast(offsets), [*strata_cols, "_b"], "inner").withColumn(
+    ranked = hashed.join(materialized_broadcast(offsets), [*strata_cols, "_b"], "inner").withColumn(
         "_rank", F.col("_offset") + F.row_number().over(in_bucket)
     )
     return ranked.withColumn(
