@@ -74,7 +74,8 @@ class FeaturePipeline:
             *[F.to_json(c).alias(c) if c in ("vles", "assessments") else F.col(c) for c in table.columns]
         )
         path = self.ws.path("prepared_csv")
-        export.write.mode("overwrite").option("header", True).csv(path)
+        export.write.mode("overwrite").option("header", True).option(
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
         return path
 
     @cached_property
