@@ -93,30 +93,41 @@ def indicator_exprs(vocab: dict[str, list[str]], columns: list[str] = CATEGORICA
     ]
 
 
-def flat_indicator_name(column: str, position: int) -> str:
-    """Column name of an indicator in a flat table: ``column__NN`` by vocabulary position.
+def flat_indicator_names(vocab: dict[str, list[str]],
+                         columns: list[str] = CATEGORICAL_COLUMNS) -> list[tuple[str, str, str]]:
+    """(column, category, flat column name) per indicator, families in vocabulary order.
 
-    Category values that differ only in case are separate categories, but Spark resolves
-    column names case-insensitively, so flat tables name indicators by position and keep the
-    vocabulary beside them.
+    The flat name is the indicator name. Categories that differ only in case are separate, but
+    Spark resolves column names case-insensitively, so such a later name gets ``~position``.
     """
-    return f"{column}{INDICATOR_SEPARATOR}{position:03d}"
+    seen: set[str] = set()
+    out = []
+    for c in columns:
+        for i, cat in enumerate(vocab.get(c, [])):
+            name = indicator_name(c, cat)
+            if name.lower() in seen:
+                name = f"{name}~{i}"
+            seen.add(name.lower())
+            out.append((c, cat, name))
+    return out
+
+
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def flat_indicator_exprs(vocab: dict[str, list[str]], columns: list[str] = CATEGORICAL_COLUMNS) -> list[Column]:
     return [
-        (_category(c) == F.lit(cat)).cast("double").alias(flat_indicator_name(c, i))
-        for c in columns
-        for i, cat in enumerate(vocab.get(c, []))
+        (_category(c) == F.lit(cat)).cast("double").alias(flat)
+        for c, cat, flat in flat_indicator_names(vocab, columns)
     ]
 
 
 def map_from_flat(vocab: dict[str, list[str]], columns: list[str] = CATEGORICAL_COLUMNS) -> Column:
-    """Rebuild the indicator map from a flat table's positional columns."""
+    """Rebuild the indicator map from a flat table's indicator columns."""
     kv: list[Column] = []
-    for c in columns:
-        for i, cat in enumerate(vocab.get(c, [])):
-            kv.extend([F.lit(indicator_name(c, cat)), F.col(flat_indicator_name(c, i))])
+    for c, cat, flat in flat_indicator_names(vocab, columns):
+        kv.extend([F.lit(indicator_name(c, cat)), _quoted(flat)])
     return F.create_map(*kv)
 
 

@@ -129,6 +129,13 @@ def fit_mlp(train: DataFrame, feature_cols: list[str], label_col: str, n_classes
     return mlp.fit(assembled)
 
 
+def load_mlp(path: str):
+    """Reload a stored network for scoring."""
+    from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+
+    return MultilayerPerceptronClassificationModel.load(path)
+
+
 def mlp_predict(model, rows: DataFrame, feature_cols: list[str], classes: list[str]) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array

@@ -67,8 +67,10 @@ def network_predictions(pipeline: FeaturePipeline) -> DataFrame:
     )
     train = models.balanced_replicas(flat.where(F.col("split") == "train"), "final_result")
     model = models.fit_mlp(train, slots, "class_index", len(classes))
-    model.write().overwrite().save(pipeline.ws.path("network_model"))
-    pred = models.mlp_predict(model, flat.where(F.col("split") == "test"), slots, classes)
+    model_path = pipeline.ws.path("network_model")
+    model.write().overwrite().save(model_path)
+    stored = models.load_mlp(model_path)
+    pred = models.mlp_predict(stored, flat.where(F.col("split") == "test"), slots, classes)
     return pred.select(*ENROLMENT, "final_result", "predicted_class", "probability")
 
 

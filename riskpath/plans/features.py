@@ -98,8 +98,9 @@ def impute_for_dormant_models(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def cut_horizon_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw and scaled "first k months" views, written as fourteen partitions."""
-    horizons = FeaturePipeline(spark, tables_dir, "cut_horizon_datasets").horizons
-    return horizons.select(*HORIZON_OUTPUT)
+    pipeline = FeaturePipeline(spark, tables_dir, "cut_horizon_datasets")
+    pipeline.prepared
+    return pipeline.horizons.select(*HORIZON_OUTPUT)
 
 
 def build_training_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
