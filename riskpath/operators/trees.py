@@ -132,24 +132,40 @@ def fit_tree(
     allowed and nodes under the minimum are collapsed afterwards. The saved model's node data
     (pre-order ids, weighted class sums, raw counts, splits) is read back from ``model_path``.
     """
-    from pyspark.ml.classification import DecisionTreeClassifier
+    assembled = assemble(train, features, label_col, [weight_col])
+    return fit_assembled(spark, assembled, [n for n, _ in features], weight_col, model_path,
+                         max_depth, min_rows_to_split, max_bins, seed)
+
+
+def assemble(train: DataFrame, features: list[tuple[str, Column]], label_col: str,
+             weight_cols: list[str]) -> DataFrame:
+    """Training rows as (label, weights..., features vector); rows with a NULL feature dropped."""
     from pyspark.ml.feature import VectorAssembler
 
-    names = [n for n, _ in features]
     slots = [f"f{i}" for i in range(len(features))]
     data = train.select(
         F.col(label_col).cast("double").alias("label"),
-        F.col(weight_col).cast("double").alias("weight"),
+        *[F.col(w).cast("double").alias(w) for w in weight_cols],
         *[expr.cast("double").alias(s) for (_, expr), s in zip(features, slots)],
     ).na.drop(subset=slots)
-    assembled = VectorAssembler(inputCols=slots, outputCol="features").transform(data)
+    return VectorAssembler(inputCols=slots, outputCol="features").transform(data).select(
+        "label", *weight_cols, "features"
+    )
+
+
+def fit_assembled(spark: SparkSession, assembled: DataFrame, feature_names: list[str], weight_col: str,
+                  model_path: str, max_depth: int = MAX_DEPTH, min_rows_to_split: int = MIN_ROWS_TO_SPLIT,
+                  max_bins: int = 64, seed: int = TREE_SEED) -> list[dict]:
+    """Fit one tree on assembled rows, save the MLlib model, return the collapsed node rows."""
+    from pyspark.ml.classification import DecisionTreeClassifier
+
     model = DecisionTreeClassifier(
-        featuresCol="features", labelCol="label", weightCol="weight", impurity="gini",
+        featuresCol="features", labelCol="label", weightCol=weight_col, impurity="gini",
         maxDepth=max_depth, minInstancesPerNode=1, maxBins=max_bins, seed=seed,
     ).fit(assembled)
     model.write().overwrite().save(model_path)
     raw = [r.asDict(recursive=True) for r in spark.read.parquet(model_path + "/data").collect()]
-    return collapse_small_nodes(raw, names, min_rows_to_split)
+    return collapse_small_nodes(raw, feature_names, min_rows_to_split)
 
 
 def collect_trees(nodes: DataFrame, key: list[str] = TREE_KEY) -> dict[tuple, list[dict]]:
