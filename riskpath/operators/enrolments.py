@@ -362,7 +362,7 @@ extended AS (
     FROM base GROUP BY ALL) d USING (code_module, code_presentation))
 """
 
-EXTEND_ENROLMENT_FEATURES_SQL = EXTENDED_CTES + "SELECT * FROM extended"
+EXTEND_ENROLMENT_FEATURES_SQL = EXTENDED_CTES + "SELECT " + ", ".join(EXTENDED_COLUMNS) + " FROM extended"
 
 COURSE_DIFFICULTY_SQL = EXTENDED_CTES + """
 SELECT code_module, code_presentation, COUNT(*) AS enrolments, COUNT(average_score) AS scored,
