@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riskpath.functions.calendar import course_month
+from riskpath.functions.joins import sized_broadcast
 from riskpath.functions.scores import is_junk_score, parse_score
 from riskpath.operators.clicks import MONTH_COLUMNS
 from riskpath.operators.submissions import average_score_expr
@@ -108,7 +109,7 @@ def monthly_click_features(spark: SparkSession, source: str, vle: DataFrame, out
     """Each enrolment's clicks per 30-day month (1..7) and in total, from the click stream joined
     to the (static, broadcast) site table; late rows count in their own month."""
     clicks = read_stream(spark, source, "student_vle", max_files_per_trigger)
-    sites = F.broadcast(vle.select(*PRESENTATION, "id_site"))
+    sites = sized_broadcast(vle.select(*PRESENTATION, "id_site"))
     known = clicks.join(sites, [*PRESENTATION, "id_site"], "inner").withColumn("month", course_month("date"))
     per = known.groupBy(*ENROLMENT).agg(
         *[F.sum(F.when(F.col("month") == m, F.col("sum_click")).otherwise(F.lit(0))).cast("bigint").alias(c)
@@ -155,7 +156,7 @@ def running_weighted_scores(spark: SparkSession, source: str, assessments: DataF
     is applied when the table is read, so it always reflects every submission seen.
     """
     subs = read_stream(spark, source, "student_assessment", max_files_per_trigger)
-    meta = F.broadcast(assessments.select(*PRESENTATION, "id_assessment", "weight"))
+    meta = sized_broadcast(assessments.select(*PRESENTATION, "id_assessment", "weight"))
     joined = subs.join(meta, "id_assessment", "inner").withColumn("score_value", parse_score("score"))
     sums = joined.groupBy(*ENROLMENT).agg(
         F.count(F.lit(1)).alias("submissions"),
@@ -180,7 +181,7 @@ def score_quarantine(spark: SparkSession, source: str, assessments: DataFrame, o
     """Divert submissions with unreadable scores or unknown assessments to a quarantine table as
     they arrive; pass clean rows, with the parsed score, to the typed submission table."""
     subs = read_stream(spark, source, "student_assessment", max_files_per_trigger)
-    known = F.broadcast(assessments.select("id_assessment").distinct().withColumn("_known", F.lit(True)))
+    known = sized_broadcast(assessments.select("id_assessment").distinct().withColumn("_known", F.lit(True)))
     tagged = subs.join(known, "id_assessment", "left").select(
         *SUBMISSION_COLUMNS,
         F.array_compact(F.array(
@@ -262,7 +263,7 @@ def at_risk_alerts(spark: SparkSession, source: str, vle: DataFrame, features: D
     from riskpath.operators.trees import FAIL, route_rows
 
     clicks = read_stream(spark, source, "student_vle", max_files_per_trigger)
-    sites = F.broadcast(vle.select(*PRESENTATION, "id_site"))
+    sites = sized_broadcast(vle.select(*PRESENTATION, "id_site"))
     known = clicks.join(sites, [*PRESENTATION, "id_site"], "inner").withColumn("month", course_month("date"))
     per = known.groupBy(*ENROLMENT).agg(
         F.max("month").alias("month"),
