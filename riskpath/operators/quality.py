@@ -48,7 +48,9 @@ def repeated_rows(df: DataFrame, table: str) -> DataFrame:
 def quarantine(t: RawTables) -> DataFrame:
     """All failing rows of the nine rules."""
     sa, sv, sr, si = t.student_assessment, t.student_vle, t.student_registration, t.student_info
-    enrolments = si.select(*ENROLMENT).distinct()
+    # The enrolment key set is far smaller than the click log: broadcast it when it fits, so the
+    # log is not shuffled for the anti-join.
+    enrolments = sized_broadcast(si.select(*ENROLMENT).distinct())
     parts = [
         _tag(sa.where(is_junk_score("score")), "student_assessment", "score_not_numeric"),
         _tag(sa.join(sized_broadcast(t.assessments.select("id_assessment").distinct()), "id_assessment", "left_anti"),
