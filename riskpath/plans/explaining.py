@@ -39,7 +39,7 @@ class LeafTables:
         self.leaf_ancestors = ex.leaf_ancestors(self.nodes, key, self.paths).checkpoint()
 
 
-# The most recent node table and its per-leaf tables (the reference keeps the id unique).
+# The most recent node table and its per-leaf tables (holding the DataFrame keeps its id unique).
 _LAST: list[tuple[DataFrame, LeafTables]] = []
 
 
