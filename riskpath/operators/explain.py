@@ -236,10 +236,21 @@ def foil_sentence(feature: Column, sign: Column, low: Column, high: Column) -> C
     )
 
 
+def plain_decimal(value: Column) -> Column:
+    """A double as the JVM's shortest round-trip digits, always in plain decimal notation with at
+    least one decimal (45.0, 0.00001, 12345678.9)."""
+    text = value.cast("string")
+    widened = F.regexp_replace(
+        F.regexp_replace(text.cast("decimal(38,18)").cast("string"), "0+$", ""), "\\.$", ".0"
+    )
+    in_range = (F.abs(value) >= F.lit(1e-18)) & (F.abs(value) < F.lit(1e20))
+    return F.when(text.contains("E") & in_range, widened).otherwise(text)
+
+
 def violation_sentence(feature: Column, sign: Column, low: Column, high: Column, value: Column) -> Column:
     return F.concat(
         F.lit("The "), feature_text(feature), F.lit(" of the sample is not "),
-        condition_text(sign, low, high), F.lit("; it's "), value.cast("string"), F.lit("."),
+        condition_text(sign, low, high), F.lit("; it's "), plain_decimal(value), F.lit("."),
     )
 
 

@@ -134,3 +134,10 @@ def test_rule_check_is_half_open(spark):
     df = spark.createDataFrame([(10.0,), (50.0,)], "v double")
     got = [r.ok for r in df.select(ex.satisfies(F.col("v"), F.lit(10.0), F.lit(50.0)).alias("ok")).collect()]
     assert got == [False, True]
+
+
+def test_violation_values_are_plain_decimals(spark):
+    values = [45.0, 49.666666666666664, 0.0001, 0.00001, 12345678.9, -2.5e-5, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.s for r in df.select(ex.plain_decimal(F.col("v")).alias("s")).collect()]
+    assert got == ["45.0", "49.666666666666664", "0.0001", "0.00001", "12345678.9", "-0.000025", "0.0"]
