@@ -239,3 +239,42 @@ FROM courses c LEFT JOIN assessments a
   ON a.code_module = c.code_module AND a.code_presentation = c.code_presentation
 GROUP BY ALL
 """
+
+
+def assessment_type_scores_by_outcome(subs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per final result and assessment type: submissions, readable scores, mean score and the
+    share of submissions after the due day.
+
+    ``outcomes`` has one row per enrolment with its ``final_result``; submissions are reduced to
+    (enrolment, type) partial sums before the join.
+    """
+    late = F.col("date").isNotNull() & (F.col("date_submitted") > F.col("date"))
+    per = subs.groupBy(*ENROLMENT, "assessment_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("score_value").alias("scored"),
+        F.sum("score_value").alias("total"),
+        F.count(F.when(late, 1)).alias("late"),
+    )
+    return per.join(outcomes.select(*ENROLMENT, "final_result"), ENROLMENT, "inner").groupBy(
+        "final_result", "assessment_type"
+    ).agg(
+        F.sum("n").cast("bigint").alias("submissions"),
+        F.sum("scored").cast("bigint").alias("scored"),
+        F.try_divide(F.sum("total"), F.sum("scored").cast("double")).alias("mean_score"),
+        (F.sum("late") / F.sum("n")).alias("late_share"),
+    )
+
+
+ASSESSMENT_TYPE_SCORES_BY_OUTCOME_SQL = """
+WITH s AS (
+  SELECT a.code_module, a.code_presentation, sa.id_student, a.assessment_type,
+         (a.date IS NOT NULL AND sa.date_submitted > a.date) AS late,
+         CASE WHEN regexp_full_match(trim(sa.score), '[+-]?[0-9]+(\\.[0-9]+)?')
+              THEN CAST(trim(sa.score) AS DOUBLE) END AS score_value
+  FROM student_assessment sa JOIN assessments a USING (id_assessment)),
+o AS (SELECT DISTINCT code_module, code_presentation, id_student, final_result FROM student_info)
+SELECT final_result, assessment_type, COUNT(*) AS submissions, COUNT(score_value) AS scored,
+       AVG(score_value) AS mean_score, AVG(CASE WHEN late THEN 1.0 ELSE 0.0 END) AS late_share
+FROM s JOIN o USING (code_module, code_presentation, id_student)
+GROUP BY ALL
+"""

@@ -121,3 +121,9 @@ def registration_lead_outcomes(spark: SparkSession, tables_dir: str) -> DataFram
     """Outcome mix by registration lead time, in 30-day bands before the start."""
     return enr.registration_lead_outcomes(read_table(spark, tables_dir, "student_info"),
                                           read_table(spark, tables_dir, "student_registration"))
+
+
+def assessment_type_scores_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score and lateness per assessment type for each final result."""
+    outcomes = enr.distinct_enrolments(read_table(spark, tables_dir, "student_info"))
+    return sub_ops.assessment_type_scores_by_outcome(_submissions(spark, tables_dir), outcomes)

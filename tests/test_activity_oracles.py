@@ -26,6 +26,7 @@ CASES = [
     (activity.preview_enrolments, enr_ops.PREVIEW_ENROLMENTS_SQL),
     (activity.activity_type_engagement_by_outcome, enr_ops.ACTIVITY_TYPE_ENGAGEMENT_BY_OUTCOME_SQL),
     (activity.registration_lead_outcomes, enr_ops.REGISTRATION_LEAD_OUTCOMES_SQL),
+    (activity.assessment_type_scores_by_outcome, sub_ops.ASSESSMENT_TYPE_SCORES_BY_OUTCOME_SQL),
 ]
 
 
