@@ -1,0 +1,17 @@
+"""A Spark session and the small odd rows on which every corpus operator is tried."""
+
+from __future__ import annotations
+
+import tempfile
+
+import pytest
+
+from riskpath.session import local_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = local_session(cores=4, shuffle_partitions=4,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="riskpath-corpus-"))
+    yield session
+    session.stop()
