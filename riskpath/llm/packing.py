@@ -9,46 +9,58 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from base64 import b64decode
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 ID_BYTES = 4  # ids are kept as little-endian unsigned 32-bit numbers
+# How the tokenizer cuts a text before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "ids binary")
 
 
+def byte_pair_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The encoder of a rank file: one token in base 64 and its id on each line."""
+    tokens = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=tokens,
+                             special_tokens={"<|endoftext|>": len(tokens)})
+
+
 class SpacedEncoder:
     """Token ids of whole texts, each distinct word encoded once.
 
     A byte-level tokenizer never joins a space that stands before a word to what precedes it, so
-    such a text can be cut there. Texts with other spacing are encoded whole.
+    such a text can be cut there. Texts with other spacing are encoded whole. ``keep`` words are
+    remembered at most.
     """
 
-    def __init__(self, tokenizer_json: str, keep: int = 200_000):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+    def __init__(self, ranks: bytes, keep: int = 500_000):
+        self.encoding = byte_pair_encoding(ranks)
         self.keep = keep
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [None if LOOSE_SPACE.search(x) else x.split(" ") for x in texts]
-        new = list(set().union(*(x[1:] for x in cut if x)) - self.known.keys())
-        if len(self.known) + len(new) > self.keep:
-            self.known = {}
-            new = list(set().union(*(x[1:] for x in cut if x)))
-        self.known.update(zip(new, self._encode([" " + x for x in new])))
-        heads = self._encode([x if c is None else c[0] for x, c in zip(texts, cut)])
-        look = self.known.__getitem__
-        return [h if c is None else h + b"".join(map(look, c[1:])) for h, c in zip(heads, cut)]
+    def __call__(self, text: str) -> bytes:
+        if LOOSE_SPACE.search(text):
+            return self._encode(text)
+        head, *words = text.split(" ")
+        known = self.known
+        for word in [x for x in set(words) if x not in known]:
+            if len(known) >= self.keep:
+                known.clear()
+                return self(text) if len(words) < self.keep else self._encode(text)
+            known[word] = self._encode(" " + word)
+        return self._encode(head) + b"".join(map(known.__getitem__, words))
 
 
 def deal(lengths: np.ndarray, room: int, width: int) -> list[tuple[int, int, int, int, int]]:
@@ -80,27 +92,28 @@ def deal(lengths: np.ndarray, room: int, width: int) -> list[tuple[int, int, int
     return places
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, room: int = 1024,
+def pack_documents(docs: DataFrame, ranks_file: str | None = None, room: int = 1024,
                    width: int = 1024, block: int = 2000) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``room`` tokens, one row per piece.
 
     A document is its text's token ids, then id 0; a null text is empty. ``ids`` holds the piece's
     token ids, ``start`` the number of its document's ids before it, ``offset`` its place in the
     sequence. Each task packs its own rows in blocks of ``block`` documents without a shuffle, and
-    a block leaves less than one sequence of padding. ``tokenizer_file`` is by default
-    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names; its content is sent to the tasks.
+    a block leaves less than one sequence of padding. ``ranks_file``, the tokenizer's tokens by
+    rank, is by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names; its content
+    is sent to the tasks.
     """
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     end = bytes(ID_BYTES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = SpacedEncoder(tokenizer.value)
+        encode = SpacedEncoder(ranks.value)
         sequence = TaskContext.get().partitionId() << 33
         for batch in batches:
             for first in range(0, batch.num_rows, block):
                 part = batch.slice(first, block)
-                tokens = [x + end for x in encode([x or "" for x in part.column(1).to_pylist()])]
+                tokens = [encode(x or "") + end for x in part.column(1).to_pylist()]
                 lengths = np.array([len(x) // ID_BYTES for x in tokens], dtype=np.int64)
                 doc, start, length, into, offset = np.array(deal(lengths, room, width)).T
                 ids = [tokens[d][s * ID_BYTES:(s + n) * ID_BYTES]
