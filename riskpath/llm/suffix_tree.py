@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskpath.llm.common import written
 from riskpath.llm.corpus_counts import Corpus, totals_of
 from riskpath.llm.hashing import BASE, scramble, word_hashes
 
 END = scramble(np.array([1], dtype=np.uint64))  # the token after the last word
 START = scramble(np.array([2], dtype=np.uint64))  # stands before the first word
+PART = 2500  # texts of a batch whose contexts are counted at a time
+LONGER = 10  # longer contexts are made of words so many times as common as a context has to be
 CLASSES = 64  # next words are compared in so many hash classes, which never adds divergence
 SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
 
@@ -65,19 +68,37 @@ class Contexts:
         return np.where(self.keys[at] == context, self.counts[at], 0)
 
 
-def keep_contexts(docs: DataFrame, depth: int, least: float, least_gain: float) -> list[Contexts]:
+def keep_contexts(docs: DataFrame, vocabulary: DataFrame, depth: int, least: float,
+                  least_gain: float) -> list[Contexts]:
     """Contexts that occur at least ``least`` times in ``docs`` (text) and pass the divergence test.
 
+    Only words of ``vocabulary`` (token, n) that are that common can form one.
+
     A context stays if its count times the Kullback-Leibler divergence of its next words from those
     of the context one word shorter is ``least_gain`` nats or more.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    common = vocabulary.where(F.col("n") >= least).toPandas()  # tokens / least rows at most
+    words = [np.sort(np.append(common["token"][common["n"] >= n].to_numpy().view(np.uint64), START))
+             for n in (least, least * LONGER)]
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes | None]]:
         for batch in batches:
-            tokens, sizes = tokens_of(batch.column(0).to_pylist())
+            for at in range(0, batch.num_rows, PART):
+                yield batch.column(0).slice(at, PART).to_pylist()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in parts(batches):
+            tokens, sizes = tokens_of(texts)
+            place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             kind = (tokens >> np.uint64(58)).astype(np.int64)
             shorter = np.zeros(len(tokens), dtype=np.uint64)
             for d, context in enumerate([shorter, *contexts_of(tokens, sizes, depth)]):
-                own = np.flatnonzero(context) if d else slice(None)
+                fits = np.ones(len(tokens), dtype=bool)
+                for back in range(1, d + 1):
+                    before = np.where(place >= back, np.roll(tokens, back), START)
+                    known = words[d > 1]
+                    fits &= known[np.minimum(np.searchsorted(known, before), len(known) - 1)] == before
+                own = np.flatnonzero(fits & (context != 0)) if d else slice(None)
                 keys, first, at = np.unique(context[own], return_index=True, return_inverse=True)
                 cell, n = np.unique(at * CLASSES + kind[own], return_counts=True)
                 yield pa.RecordBatch.from_pydict({
@@ -127,10 +148,11 @@ def score_texts(docs: DataFrame, depth: int = 2, least_share: float = 1e-4, leas
             yield pa.RecordBatch.from_pydict({"token": keys.view(np.int64), "n": n})
 
     learned = docs.where("not held_out").select(F.col("text").cast("binary"))
-    vocabulary = learned.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    vocabulary = written(learned.mapInArrow(count, "token long, n long").groupBy("token")
+                         .agg(F.sum("n").alias("n")), "vocabulary")
     words, train_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).head()
     kept = docs.sparkSession.sparkContext.broadcast(
-        keep_contexts(learned, depth, max(2.0, least_share * train_tokens), least_gain))
+        keep_contexts(learned, vocabulary, depth, max(2.0, least_share * train_tokens), least_gain))
 
     def events(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
         """Tokens, tokens of each text, how often the contexts before them occur (0: not kept), and
