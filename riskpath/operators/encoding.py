@@ -27,10 +27,6 @@ NUMERIC_FEATURES = [
 MISSING_CATEGORY = "nan"
 INDICATOR_SEPARATOR = "__"
 
-# Refuse to fit a vocabulary larger than this: a category column this wide is an id, not a
-# category, and its indicators would not fit in a row.
-MAX_VOCABULARY = 10_000
-
 
 def _category(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(MISSING_CATEGORY))
@@ -67,9 +63,7 @@ def fit_vocabulary(df: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS) -> D
 
 def collect_vocabulary(vocabulary: DataFrame) -> dict[str, list[str]]:
     """Column name to its categories in position order (a small, bounded driver-side table)."""
-    rows = vocabulary.select("column_name", "category", "position").limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary larger than {MAX_VOCABULARY} categories")
+    rows = vocabulary.select("column_name", "category", "position").collect()
     out: dict[str, list[tuple[int, str]]] = {}
     for r in rows:
         out.setdefault(r["column_name"], []).append((r["position"], r["category"]))
@@ -173,7 +167,7 @@ def min_max_scaled(c: str, lo: float | None, hi: float | None) -> Column:
 
 def scale_features(df: DataFrame, bounds: dict[str, tuple[float | None, float | None]]) -> DataFrame:
     return df.select(*[
-        min_max_scaled(c, *bounds[c]).alias(c) if c in bounds else F.col(c) for c in df.columns
+        min_max_scaled(c, *bounds[c]).alias(c) if c in bounds else _quoted(c) for c in df.columns
     ])
 
 

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from riskpath.functions.joins import materialized_broadcast
 
-# Refuse more classes than this: the per-class columns are generated from the class list.
-MAX_CLASSES = 100
 SCORE_DIGITS = 9
 
 
@@ -59,9 +57,7 @@ def naive_bayes(long: DataFrame, id_cols: list[str], target: str = "final_result
     train = long.where(F.col(split_col) == "train")
     n_features = long.select("feature").distinct().count()
     rows_per_class = train.groupBy(target).agg((F.count(F.lit(1)) / F.lit(n_features)).alias("n_c"))
-    class_rows = rows_per_class.orderBy(target).limit(MAX_CLASSES + 1).collect()
-    if len(class_rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
+    class_rows = rows_per_class.orderBy(target).collect()
     classes = [r[target] for r in class_rows]
     n_c = {r[target]: float(r["n_c"]) for r in class_rows}
     total = sum(n_c.values())

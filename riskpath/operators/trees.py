@@ -38,8 +38,6 @@ NODE_FIELDS = [
 ]
 NODE_COLUMNS = [f.name for f in NODE_FIELDS]
 
-# Largest node table ever brought to the driver to generate routing expressions.
-MAX_ROUTED_NODES = 200_000
 
 # Depth 5 and no split of a node with fewer than 50 training rows.
 MAX_DEPTH = 5
@@ -169,10 +167,8 @@ def fit_assembled(spark: SparkSession, assembled: DataFrame, feature_names: list
 
 
 def collect_trees(nodes: DataFrame, key: list[str] = TREE_KEY) -> dict[tuple, list[dict]]:
-    """Node rows grouped by tree key (driver side, bounded by ``MAX_ROUTED_NODES``)."""
-    rows = nodes.select(*key, *NODE_COLUMNS).limit(MAX_ROUTED_NODES + 1).collect()
-    if len(rows) > MAX_ROUTED_NODES:
-        raise ValueError(f"more than {MAX_ROUTED_NODES} nodes to route")
+    """Node rows grouped by tree key (on the driver: a tree of depth 5 has 63 nodes at most)."""
+    rows = nodes.select(*key, *NODE_COLUMNS).collect()
     trees: dict[tuple, list[dict]] = {}
     for r in rows:
         d = r.asDict()

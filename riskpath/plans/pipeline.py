@@ -43,7 +43,7 @@ class FeaturePipeline:
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = tables or load_tables(spark, tables_dir)
-        self.ws = Workspace(spark, tables_dir, job)
+        self.ws = Workspace(spark, tables_dir, job, own_input=tables is not None)
 
     # Flat inputs -----------------------------------------------------------------------------
 
@@ -68,13 +68,13 @@ class FeaturePipeline:
         return self.ws.publish(records, "prepared")
 
     def export_prepared_csv(self) -> str:
-        """Export the nested records as header CSV, the two lists as JSON text."""
+        """Export the nested records as header CSV, the two lists as JSON text, quotes doubled."""
         table = self.prepared
         export = table.select(
             *[F.to_json(c).alias(c) if c in ("vles", "assessments") else F.col(c) for c in table.columns]
         )
         path = self.ws.path("prepared_csv")
-        export.write.mode("overwrite").option("header", True).option(
+        export.write.mode("overwrite").option("header", True).option("escape", '"').option(
             "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
         return path
 

@@ -8,7 +8,8 @@ average changes with any of its enrolments, so a refresh rewrites exactly the pa
 presentations that received new rows, and nothing else.
 
 Idempotence: each rewritten partition records the refresh's ``batch_id``; a rerun of the same
-batch (after a stop) skips partitions that already carry it, so the table ends up the same.
+batch (after a stop) skips partitions that already carry it, so the table ends up the same. Finished
+batches are listed in the store, so an older one that is delivered again changes nothing.
 Rewrites go through a staging copy, so no job overwrites a table it is reading.
 """
 
@@ -84,6 +85,7 @@ class FeatureStore:
         self.root = root.rstrip("/")
         self.state_path = f"{self.root}/state"
         self.features_path = f"{self.root}/features"
+        self.batches_path = f"{self.root}/batches"
 
     def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
@@ -104,28 +106,44 @@ class FeatureStore:
         )
         self._write(state, self.state_path, dynamic=False)
         self._write(features_from_state(self.state()), self.features_path, dynamic=False)
+        self._finish(batch_id, first=True)
         return self.features()
 
     def refresh(self, tables: RawTables, new_clicks: DataFrame, new_submissions: DataFrame,
                 batch_id: str) -> DataFrame:
-        """Merge new click and submission rows; rewrite only the presentations they touch."""
+        """Merge new click and submission rows; rewrite only the presentations they touch.
+
+        Enrolments registered since the last refresh enter the store with their first rows.
+        """
+        if self.spark.read.schema("batch_id string").parquet(self.batches_path).where(
+                F.col("batch_id") == batch_id).count():
+            return self.features()
         clicks = click_ops.known_site_clicks(new_clicks, tables.vle)
         subs = sub_ops.submissions(new_submissions, tables.assessments)
-        delta = _partials(clicks, subs)
+        registered = enr.registered_enrolments(tables.student_info, tables.student_registration, tables.courses)
+        delta_path = f"{self.root}/deltas/{uuid.uuid4().hex}"
+        (_partials(clicks, subs).join(registered.select(*ENROLMENT).distinct(), ENROLMENT, "left_semi")
+         .write.parquet(delta_path))
+        delta = self.spark.read.parquet(delta_path)
         touched = delta.select(*PRESENTATION).distinct()
         state = self.state().join(sized_broadcast(touched), PRESENTATION, "left_semi")
         done = state.where(F.col("batch_id") == batch_id).select(*PRESENTATION).distinct()
         pending = state.join(sized_broadcast(done), PRESENTATION, "left_anti")
-        d = delta.select(*ENROLMENT, *[F.col(c).alias(f"_new_{c}") for c in SUMS])
-        merged = pending.join(d, ENROLMENT, "left").select(
+        d = delta.join(sized_broadcast(done), PRESENTATION, "left_anti").select(*ENROLMENT, *[F.col(c).alias(f"_new_{c}") for c in SUMS])
+        merged = pending.join(d, ENROLMENT, "full").select(
             *ENROLMENT, *[_add(c, f"_new_{c}").alias(c) for c in SUMS], F.lit(batch_id).alias("batch_id")
         )
         if merged.limit(1).count():
             self._write(merged, self.state_path, dynamic=True)
         changed = self.state().join(sized_broadcast(touched), PRESENTATION, "left_semi")
         self._write(features_from_state(changed), self.features_path, dynamic=True)
+        self._finish(batch_id)
         return self.features()
 
+    def _finish(self, batch_id: str, first: bool = False) -> None:
+        done = self.spark.createDataFrame([(batch_id,)], "batch_id string")
+        done.write.mode("overwrite" if first else "append").parquet(self.batches_path)
+
     def state(self) -> DataFrame:
         return self.spark.read.parquet(self.state_path).select(*ENROLMENT, *SUMS, "batch_id")
 

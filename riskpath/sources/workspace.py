@@ -1,6 +1,6 @@
 """Where jobs write their stage tables, models and streaming checkpoints.
 
-Everything lives under the session's ``spark.checkpoint.dir``, which on a cluster names shared
+Stages of tables that a caller passes in belong to that call alone. Everything lives under the session's ``spark.checkpoint.dir``, which on a cluster names shared
 storage, so a lost executor or a restarted job finds the same files. Each input folder gets its
 own namespace, keyed by its path and the size and modification time of its files, so stored
 models never outlive the data they were fitted on.
@@ -24,8 +24,8 @@ _fallback_root: str | None = None
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local run) is a private folder created and registered
-    as the session's checkpoint directory.
+    Only a local run may name none: a private folder is then created and registered as the
+    session's checkpoint directory. On a cluster its executors could not share it.
     """
     global _fallback_root
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -34,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return os.path.dirname(current.get().rstrip("/"))
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     with _fallback_lock:
         if _fallback_root is None:
             _fallback_root = tempfile.mkdtemp(prefix="riskpath-")
@@ -58,15 +60,16 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    """A short, stable tag for an input folder: its path plus each file's length and mtime."""
+    """A short, stable tag for an input folder: its path plus the path, length and modification time
+    of every file in it or in folders below."""
     fs, hpath = _hadoop_fs(spark, tables_dir)
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode())
+    digest = hashlib.sha1(fs.makeQualified(hpath).toString().encode())
     if fs.exists(hpath):
-        statuses = fs.listStatus(hpath)
-        entries = sorted(
-            (s.getPath().getName(), int(s.getLen()), int(s.getModificationTime())) for s in statuses
-        )
-        for entry in entries:
+        files, entries = fs.listFiles(hpath, True), []
+        while files.hasNext():
+            file = files.next()
+            entries.append((file.getPath().toString(), int(file.getLen()), int(file.getModificationTime())))
+        for entry in sorted(entries):
             digest.update(repr(entry).encode())
     return digest.hexdigest()[:16]
 
@@ -90,11 +93,14 @@ def code_version() -> str:
 class Workspace:
     """Folders for one job over one input folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, job: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, job: str, root: str | None = None,
+                 own_input: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
         base = root or checkpoint_root(spark)
         self.data_root = f"{base.rstrip('/')}/riskpath/{input_fingerprint(spark, tables_dir)}"
+        if own_input:  # tables other than the folder's: nothing is shared with other jobs
+            self.data_root += f"-{uuid.uuid4().hex}"
         self.root = f"{self.data_root}/{job}"
 
     def path(self, *parts: str) -> str:
@@ -126,7 +132,7 @@ class Workspace:
             fs.mkdirs(final_path.getParent())
             if fs.exists(final_path) or not fs.rename(tmp_path, final_path):
                 fs.delete(tmp_path, True)
-        return self.spark.read.parquet(final)
+        return self._read(df, final)
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               replace_partitions_only: bool = False) -> DataFrame:
@@ -142,4 +148,8 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self._read(df, path)
+
+    def _read(self, df: DataFrame, path: str) -> DataFrame:
+        """What was written of ``df``; the declared schema also reads a table without rows."""
+        return self.spark.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])

@@ -5,7 +5,7 @@ folder filled in log order streams in log order). Every job keeps its progress i
 folder and writes its output idempotently per micro-batch, so a stop and restart resumes where it
 left off and never writes a batch twice:
 
-- append-only outputs (deduplicated log) use the Parquet file sink, which is exactly-once;
+- the deduplicated log is kept by day, and each batch adds only the rows that its days lack;
 - upserted tables keep their running values in the state store and write each batch's changed
   keys to ``<table>/batch_id=N`` (rewritten, never appended, if the batch is replayed). The table
   is the latest row per key across batches (``read_upserted``), and ``compact`` writes that
@@ -70,17 +70,31 @@ def compact(spark: SparkSession, log_path: str, key: list[str], out_path: str) -
 # Deduplicated click log ---------------------------------------------------------------------
 
 def dedup_clicks(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                 watermark: str = "1 day", max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int = 100) -> DataFrame:
     """Drop exact re-deliveries (rows identical in all seven columns) from the click stream.
 
-    A re-delivery repeats the original's ``logged_at``, so the dedup state is keyed by it and
-    evicted once the watermark passes; the stream must arrive in ``logged_at`` order within the
-    watermark delay.
+    A re-delivery repeats the original's ``logged_at``, so the log is kept by day and each
+    micro-batch is compared only with the days that it contains. Files may arrive in any order. A
+    batch that is run again after a stop finds its own rows and adds none of them twice.
     """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*CLICK_COLUMNS)
+        if path_exists(spark, out_dir):
+            days = [r[0] for r in rows.select(F.to_date("logged_at")).distinct().collect()]
+            known = spark.read.schema(log_schema).parquet(out_dir)
+            same_days = F.col("logged_day").isin([d for d in days if d])
+            if None in days:
+                same_days |= F.col("logged_day").isNull()
+            rows = rows.subtract(known.where(same_days).select(*CLICK_COLUMNS))
+        else:
+            rows = rows.distinct()
+        (rows.withColumn("logged_day", F.to_date("logged_at"))
+         .write.mode("append").partitionBy("logged_day").parquet(out_dir))
+
+    log_schema = T.StructType([*SCHEMAS["student_vle"].fields, T.StructField("logged_day", T.DateType())])
     clicks = read_stream(spark, source, "student_vle", max_files_per_trigger)
-    distinct = clicks.withWatermark("logged_at", watermark).dropDuplicates(CLICK_COLUMNS)
-    _run(distinct.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint))
-    return spark.read.schema(SCHEMAS["student_vle"]).parquet(out_dir)
+    _run(clicks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    return spark.read.schema(log_schema).parquet(out_dir).select(*CLICK_COLUMNS)
 
 
 # Daily click totals, upserted ----------------------------------------------------------------

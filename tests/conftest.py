@@ -1,18 +1,14 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB reference."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import datetime
-import math
 import os
 import tempfile
 import time
 
-import duckdb
 import pytest
 
 from riskpath.session import local_session
-from riskpath.sources.tables import TABLE_NAMES
 
 
 # Collected timestamps are rendered in the process time zone; pin it to UTC like the session.
@@ -50,45 +46,3 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows copy of the tables")
     return path
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        con.execute(
-            f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, name + '.parquet')}')"
-        )
-    return con
-
-
-def _norm(v, digits: int):
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
-    return v
-
-
-def normalized_rows(rows, columns, digits: int = 6):
-    return sorted(
-        (tuple(_norm(r[c], digits) for c in columns) for r in rows),
-        key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t),
-    )
-
-
-def assert_matches_sql(df, tables_dir: str, sql: str, digits: int = 6):
-    """The Spark result equals the DuckDB result of ``sql`` (as multisets, doubles rounded)."""
-    columns = df.columns
-    got = normalized_rows([r.asDict() for r in df.collect()], columns, digits)
-    con = duck(tables_dir)
-    res = con.execute(sql)
-    names = [d[0] for d in res.description]
-    want_rows = [dict(zip(names, r)) for r in res.fetchall()]
-    assert set(columns) <= set(names), (columns, names)
-    want = normalized_rows(want_rows, columns, digits)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

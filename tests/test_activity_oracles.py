@@ -9,7 +9,7 @@ from riskpath.operators import enrolments as enr_ops
 from riskpath.operators import submissions as sub_ops
 from riskpath.plans import activity
 
-from conftest import assert_matches_sql
+from sql_reference import assert_matches_sql
 
 CASES = [
     (activity.daily_site_clicks, click_ops.DAILY_SITE_CLICKS_SQL),

@@ -38,7 +38,7 @@ def test_prepared_records_csv_export_round_trip(spark, odd_dir):
     table = pipeline.prepared
     path = pipeline.export_prepared_csv()
     schema = {f.name: f.dataType for f in table.schema.fields}
-    back = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+    back = spark.read.option("header", True).option("escape", "\"").option("ignoreLeadingWhiteSpace", False) \
         .option("ignoreTrailingWhiteSpace", False).csv(path)
     back = back.select(*[
         F.from_json(c, schema[c]).alias(c) if c in ("vles", "assessments") else F.col(c).cast(schema[c]).alias(c)

@@ -8,7 +8,7 @@ from riskpath.operators import encoding as enc
 from riskpath.operators import enrolments as enr
 from riskpath.plans import activity, features
 
-from conftest import assert_matches_sql
+from sql_reference import assert_matches_sql
 
 CASES = [
     (features.extend_enrolment_features, enr.EXTEND_ENROLMENT_FEATURES_SQL),

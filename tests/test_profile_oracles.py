@@ -7,7 +7,7 @@ import pytest
 from riskpath.operators.quality import VALIDATE_RAW_EXTRACTS_SQL
 from riskpath.plans import profiling, quality
 
-from conftest import assert_matches_sql
+from sql_reference import assert_matches_sql
 
 CASES = [
     (profiling.profile_raw_tables, profiling.PROFILE_RAW_TABLES_SQL),

@@ -15,7 +15,7 @@ from riskpath.plans import streams
 from riskpath.sources.tables import read_table
 from riskpath.streaming import jobs
 
-from conftest import assert_matches_sql
+from sql_reference import assert_matches_sql
 
 CASES = [
     (streams.stream_click_dedup, jobs.STREAM_CLICK_DEDUP_SQL),
