@@ -152,6 +152,25 @@ def supporting_rules(training: DataFrame, nodes: DataFrame, key: list[str]) -> D
     )
 
 
+def foil_segments(training: DataFrame, nodes: DataFrame, key: list[str]) -> DataFrame:
+    """Per leaf and horizon: the nearest leaf with another verdict, and the rows that reach the leaf."""
+    segments = leaf_segments(training, nodes, key)
+    lead = list(dict.fromkeys([*key, "horizon", "leaf_id"]))
+    return segments.select(*lead, "rows").join(
+        sized_broadcast(ex.nearest_foils(nodes, key)), [*key, "leaf_id"]
+    ).select(*lead, "foil_leaf_id", "lca_id", "distance", "rows")
+
+
+def merged_rules(training: DataFrame, nodes: DataFrame, key: list[str]) -> DataFrame:
+    """Per leaf and horizon: its path as one interval rule per feature, and the rows that meet all of
+    its rules, which are those that reach the leaf."""
+    rules = ex.merge_rules(ex.leaf_paths(nodes, key), [*key, "leaf_id"])
+    lead = list(dict.fromkeys([*key, "horizon", "leaf_id"]))
+    return leaf_segments(training, nodes, key).select(*lead, "rows").join(
+        sized_broadcast(rules), [*key, "leaf_id"]
+    ).select(*lead, "feature", "sign", "low", "high", "rows")
+
+
 def rule_sentences(training: DataFrame, nodes: DataFrame, key: list[str]) -> DataFrame:
     """Path, foil, violation and support rules of every row as English sentences."""
     lead = _tree_key_cols(key)
