@@ -88,7 +88,7 @@ def dedup_clicks(spark: SparkSession, source: str, out_dir: str, checkpoint: str
             rows = rows.subtract(known.where(same_days).select(*CLICK_COLUMNS))
         else:
             rows = rows.distinct()
-        (rows.withColumn("logged_day", F.to_date("logged_at"))
+        (rows.withColumn("logged_day", F.to_date("logged_at")).hint("rebalance", "logged_day")
          .write.mode("append").partitionBy("logged_day").parquet(out_dir))
 
     log_schema = T.StructType([*SCHEMAS["student_vle"].fields, T.StructField("logged_day", T.DateType())])
