@@ -56,19 +56,19 @@ def weighted_average_scores(subs: DataFrame) -> DataFrame:
     return agg.select(
         *ENROLMENT,
         "submissions",
-        average_score_expr().alias("average_score"),
+        average_score_expr(F.col("_mean")).alias("average_score"),
     )
 
 
-def average_score_expr() -> F.Column:
-    """The weighted-average rule over the partial sums of ``weighted_average_scores``."""
+def average_score_expr(mean: F.Column) -> F.Column:
+    """The weighted-average rule over the partial sums of ``weighted_average_scores`` and the plain mean."""
     return (
         F.when(F.col("_scored") < F.col("submissions"), F.lit(None).cast("double"))
         .when(
             (F.col("_weighted") == F.col("submissions")) & (F.col("_w") > 0),
             F.col("_sw") / F.col("_w"),
         )
-        .otherwise(F.col("_mean"))
+        .otherwise(mean)
     )
 
 

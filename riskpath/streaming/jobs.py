@@ -1,40 +1,36 @@
 """Structured Streaming jobs over the click log and the submissions.
 
-Sources are Parquet folders read as file streams (files are taken oldest first, so a landing
-folder filled in log order streams in log order). Every job keeps its progress in a checkpoint
-folder and writes its output idempotently per micro-batch, so a stop and restart resumes where it
-left off and never writes a batch twice:
+Sources are Parquet folders read as file streams, oldest files first, many files to a micro-batch.
+Every job keeps its progress in a checkpoint folder and writes its output idempotently per
+micro-batch, so a stop and restart resumes where it left off and never counts a batch twice:
 
 - the deduplicated log is kept by day, and each batch adds only the rows that its days lack;
-- upserted tables keep their running values in the state store and write each batch's changed
-  keys to ``<table>/batch_id=N`` (rewritten, never appended, if the batch is replayed). The table
-  is the latest row per key across batches (``read_upserted``), and ``compact`` writes that
-  snapshot as a plain table.
+- tables of totals merge each batch's own totals (``running_table``), so they don't depend on where
+  a batch ends and need no streaming state;
+- side tables hold one folder for each batch, rewritten if the batch is run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from riskpath.functions.calendar import course_month
+from riskpath.functions.calendar import DAYS_PER_MONTH, FEATURE_MONTHS
 from riskpath.functions.joins import sized_broadcast
 from riskpath.functions.scores import is_junk_score, parse_score
-from riskpath.operators.clicks import MONTH_COLUMNS
+from riskpath.operators.clicks import MONTH_COLUMNS, known_site_clicks, monthly_click_pivot
 from riskpath.operators.submissions import average_score_expr
+from riskpath.operators.trees import FAIL, route_rows
 from riskpath.sources.tables import ENROLMENT, PRESENTATION, SCHEMAS
 from riskpath.sources.workspace import path_exists
-from riskpath.streaming.late_state import LATE_OUTPUT, LATE_STATE, late_rows
+from riskpath.streaming.running_table import RunningTable
 
 CLICK_COLUMNS = [f.name for f in SCHEMAS["student_vle"].fields]
 SUBMISSION_COLUMNS = [f.name for f in SCHEMAS["student_assessment"].fields]
 
 
-def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int) -> DataFrame:
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -42,29 +38,10 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trig
     )
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-def _batch_writer(out_dir: str, partition: str = "batch_id") -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{partition}={batch_id}")
-    return write
-
-
-def read_upserted(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The current upserted table: per key, the row of the latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in (*key, "batch_id")]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*key, "v.*")
-
-
-def compact(spark: SparkSession, log_path: str, key: list[str], out_path: str) -> DataFrame:
-    """Write the current upserted table as a plain snapshot and return it."""
-    read_upserted(spark, log_path, key).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def _run(stream: DataFrame, write, checkpoint: str) -> None:
+    """Give every micro-batch of what has arrived to ``write(batch, batch_id)``."""
+    (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 # Deduplicated click log ---------------------------------------------------------------------
@@ -93,105 +70,149 @@ def dedup_clicks(spark: SparkSession, source: str, out_dir: str, checkpoint: str
 
     log_schema = T.StructType([*SCHEMAS["student_vle"].fields, T.StructField("logged_day", T.DateType())])
     clicks = read_stream(spark, source, "student_vle", max_files_per_trigger)
-    _run(clicks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    _run(clicks, write, checkpoint)
     return spark.read.schema(log_schema).parquet(out_dir).select(*CLICK_COLUMNS)
 
 
-# Daily click totals, upserted ----------------------------------------------------------------
+# Daily click totals ---------------------------------------------------------------------------
 
 DAILY_KEY = [*ENROLMENT, "id_site", "date"]
 
 
 def daily_click_upsert(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 100) -> DataFrame:
     """Keep daily click totals per enrolment and site up to date as the click log streams in."""
+    def totals(clicks: DataFrame) -> DataFrame:
+        return clicks.groupBy(*DAILY_KEY).agg(
+            F.sum("sum_click").alias("sum_click"), F.count(F.lit(1)).alias("click_rows"),
+            F.max("logged_at").alias("last_logged_at"))
+
     clicks = read_stream(spark, source, "student_vle", max_files_per_trigger)
-    totals = clicks.groupBy(*DAILY_KEY).agg(
-        F.sum("sum_click").alias("sum_click"),
-        F.count(F.lit(1)).alias("click_rows"),
-        F.max("logged_at").alias("last_logged_at"),
-    )
-    _run(totals.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
-         .option("checkpointLocation", checkpoint))
-    return read_upserted(spark, out_dir, DAILY_KEY)
+    table = RunningTable(out_dir, totals(clicks), DAILY_KEY,
+                         {"sum_click": F.sum, "click_rows": F.sum, "last_logged_at": F.max})
+    _run(clicks, lambda batch, batch_id: table.add(totals(batch), batch_id), checkpoint)
+    return table.read()
+
 
+# Monthly click features -----------------------------------------------------------------------
+
+def monthly_table(clicks: DataFrame, vle: DataFrame, path: str) -> RunningTable:
+    return RunningTable(path, monthly_click_pivot(known_site_clicks(clicks, vle)), ENROLMENT,
+                        dict.fromkeys([*MONTH_COLUMNS, "total_clicks"], F.sum))
 
-# Monthly click features, upserted ------------------------------------------------------------
 
 def monthly_click_features(spark: SparkSession, source: str, vle: DataFrame, out_dir: str,
-                           checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+                           checkpoint: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Each enrolment's clicks per 30-day month (1..7) and in total, from the click stream joined
-    to the (static, broadcast) site table; late rows count in their own month."""
+    to the static site table; late rows count in their own month."""
     clicks = read_stream(spark, source, "student_vle", max_files_per_trigger)
-    sites = sized_broadcast(vle.select(*PRESENTATION, "id_site"))
-    known = clicks.join(sites, [*PRESENTATION, "id_site"], "inner").withColumn("month", course_month("date"))
-    per = known.groupBy(*ENROLMENT).agg(
-        *[F.sum(F.when(F.col("month") == m, F.col("sum_click")).otherwise(F.lit(0))).cast("bigint").alias(c)
-          for m, c in enumerate(MONTH_COLUMNS, start=1)],
-        F.sum("sum_click").cast("bigint").alias("total_clicks"),
-    )
-    _run(per.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
-         .option("checkpointLocation", checkpoint))
-    return read_upserted(spark, out_dir, ENROLMENT)
+    table = monthly_table(clicks, vle, out_dir)
+    _run(clicks, lambda batch, batch_id: table.add(
+        monthly_click_pivot(known_site_clicks(batch, vle)), batch_id), checkpoint)
+    return table.read()
+
+
+# Late click detection -------------------------------------------------------------------------
+
+LATE_SLACK_DAYS = 2
+
+
+def first_logged(clicks: DataFrame) -> DataFrame:
+    """When each course day of each presentation was first logged."""
+    return clicks.groupBy(*PRESENTATION, "date").agg(F.min("logged_at").alias("first_logged"))
+
+
+def day_table(clicks: DataFrame, path: str) -> RunningTable:
+    return RunningTable(path, first_logged(clicks), [*PRESENTATION, "date"], {"first_logged": F.min})
+
 
+def late_clicks(clicks: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of ``clicks`` logged after a day more than two days later was, with ``lag_days``.
+
+    ``days`` (first_logged of all rows so far) has one row for each course day, so both joins are
+    broadcasts and no presentation's clicks come together in one task.
+    """
+    same = [F.col(f"clicks.{c}").eqNullSafe(F.col(f"days.{c}")) for c in PRESENTATION]
+    later = Window.partitionBy(*PRESENTATION).orderBy("date").rangeBetween(
+        LATE_SLACK_DAYS + 1, Window.unboundedFollowing)
+    passed = days.where("date is not null").withColumn("passed_at", F.min("first_logged").over(later))
+    late = (clicks.alias("clicks")
+            .join(sized_broadcast(passed).alias("days"), [*same, F.col("clicks.date") == F.col("days.date")])
+            .where("logged_at > passed_at").select("clicks.*"))
+    seen = days.groupBy(*PRESENTATION).agg(F.collect_list(F.struct("date", "first_logged")).alias("seen"))
+    newest = F.array_max(F.transform(F.filter("seen", lambda d: d["first_logged"] < F.col("logged_at")),
+                                     lambda d: d["date"]))
+    return late.alias("clicks").join(sized_broadcast(seen).alias("days"), same).select(
+        "clicks.*", (newest - F.col("date")).cast("int").alias("lag_days"))
 
-# Late click detection ------------------------------------------------------------------------
 
 def late_click_detection(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int = 100) -> DataFrame:
     """Count, per presentation, click rows that arrive after later days were already logged.
 
-    Late rows are written to a side table (``late``); the per-presentation counts are upserted
-    (``summary``). The state is a few numbers per presentation; each presentation's rows of one
-    micro-batch are processed together with vectorized pandas.
+    Late rows are written to a side table (``late``), the counts to ``summary``. Files must arrive in
+    the order of the log.
     """
+    none = F.lit(0).cast("long")
+
+    def all_rows(clicks: DataFrame) -> DataFrame:
+        return clicks.groupBy(*PRESENTATION).agg(F.count("*").alias("rows")).select(
+            "*", none.alias("late_rows"), F.lit(None).cast("int").alias("max_lag_days"))
+
+    def late_rows(late: DataFrame) -> DataFrame:
+        return late.groupBy(*PRESENTATION).agg(
+            none.alias("rows"), F.count("*").alias("late_rows"), F.max("lag_days").alias("max_lag_days"))
+
     clicks = read_stream(spark, source, "student_vle", max_files_per_trigger)
-    flagged = clicks.groupBy(*PRESENTATION).applyInPandasWithState(
-        late_rows, LATE_OUTPUT, LATE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    days = day_table(clicks, f"{out_dir}/days")
+    summary = RunningTable(f"{out_dir}/summary", all_rows(clicks), PRESENTATION,
+                           {"rows": F.sum, "late_rows": F.sum, "max_lag_days": F.max})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("kind") == "late").drop("kind", "rows", "late_rows", "max_lag_days").write.mode(
-            "overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
-        batch.where(F.col("kind") == "summary").select(*PRESENTATION, "rows", "late_rows", "max_lag_days").write.mode(
-            "overwrite").parquet(f"{out_dir}/summary/batch_id={batch_id}")
+        days.add(first_logged(batch), batch_id)
+        late = late_clicks(batch, days.read())
+        side = f"{out_dir}/late/batch_id={batch_id}"
+        late.write.mode("overwrite").parquet(side)
+        late = spark.read.schema(late.schema).parquet(side)
+        summary.add(all_rows(batch).unionByName(late_rows(late)), batch_id)
 
-    _run(flagged.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
-    return read_upserted(spark, f"{out_dir}/summary", PRESENTATION)
+    _run(clicks, write, checkpoint)
+    return summary.read()
 
 
-# Running weighted scores ---------------------------------------------------------------------
+# Running weighted scores ----------------------------------------------------------------------
 
 def running_weighted_scores(spark: SparkSession, source: str, assessments: DataFrame, out_dir: str,
-                            checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+                            checkpoint: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Each enrolment's weighted average score, kept current as submissions stream in.
 
-    The state holds the partial sums of the weighted-average rule per enrolment; the rule itself
-    is applied when the table is read, so it always reflects every submission seen.
+    The table holds the partial sums of the weighted-average rule beside the score.
     """
-    subs = read_stream(spark, source, "student_assessment", max_files_per_trigger)
     meta = sized_broadcast(assessments.select(*PRESENTATION, "id_assessment", "weight"))
-    joined = subs.join(meta, "id_assessment", "inner").withColumn("score_value", parse_score("score"))
-    sums = joined.groupBy(*ENROLMENT).agg(
-        F.count(F.lit(1)).alias("submissions"),
-        F.count("score_value").alias("_scored"),
-        F.count("weight").alias("_weighted"),
-        F.sum(F.col("score_value") * F.col("weight")).alias("_sw"),
-        F.sum("weight").alias("_w"),
-        F.sum("score_value").alias("_s"),
-    )
-    _run(sums.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
-         .option("checkpointLocation", checkpoint))
-    current = read_upserted(spark, out_dir, ENROLMENT).withColumn(
-        "_mean", F.try_divide(F.col("_s"), F.col("_scored").cast("double"))
-    )
-    return current.select(*ENROLMENT, "submissions", average_score_expr().alias("average_score"))
+
+    def totals(subs: DataFrame) -> DataFrame:
+        scored = subs.join(meta, "id_assessment", "inner").withColumn("score_value", parse_score("score"))
+        return scored.groupBy(*ENROLMENT).agg(
+            F.count(F.lit(1)).alias("submissions"),
+            F.count("score_value").alias("_scored"),
+            F.count("weight").alias("_weighted"),
+            F.sum(F.col("score_value") * F.col("weight")).alias("_sw"),
+            F.sum("weight").alias("_w"),
+            F.sum("score_value").alias("_s"))
+
+    subs = read_stream(spark, source, "student_assessment", max_files_per_trigger)
+    sums = totals(subs)
+    mean = F.try_divide(F.col("_s"), F.col("_scored").cast("double"))
+    table = RunningTable(out_dir, sums, ENROLMENT, dict.fromkeys(sums.columns[len(ENROLMENT):], F.sum),
+                         {"average_score": average_score_expr(mean)})
+    _run(subs, lambda batch, batch_id: table.add(totals(batch), batch_id), checkpoint)
+    return table.read().select(*ENROLMENT, "submissions", "average_score")
 
 
 # Score quarantine ----------------------------------------------------------------------------
 
 def score_quarantine(spark: SparkSession, source: str, assessments: DataFrame, out_dir: str,
-                     checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+                     checkpoint: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Divert submissions with unreadable scores or unknown assessments to a quarantine table as
     they arrive; pass clean rows, with the parsed score, to the typed submission table."""
     subs = read_stream(spark, source, "student_assessment", max_files_per_trigger)
@@ -211,7 +232,7 @@ def score_quarantine(spark: SparkSession, source: str, assessments: DataFrame, o
             "score_value", parse_score("score")).write.mode("overwrite").parquet(
             f"{out_dir}/submissions/batch_id={batch_id}")
 
-    _run(tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    _run(tagged, write, checkpoint)
     return spark.read.parquet(f"{out_dir}/quarantine").select(*SUBMISSION_COLUMNS, "reason")
 
 
@@ -249,67 +270,58 @@ FROM student_assessment WHERE id_assessment NOT IN (SELECT id_assessment FROM as
 
 # At-risk alerts ------------------------------------------------------------------------------
 
-ALERT_SCHEMA = T.StructType([
-    T.StructField("code_module", T.StringType()),
-    T.StructField("code_presentation", T.StringType()),
-    T.StructField("id_student", T.LongType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("horizon", T.IntegerType()),
-    T.StructField("leaf_id", T.IntegerType()),
-    T.StructField("fail_share", T.DoubleType()),
-    T.StructField("alerted_at", T.TimestampType()),
-    T.StructField("batch_id", T.IntegerType()),
-])
+def ended_months(days: DataFrame) -> DataFrame:
+    """Months 1 to 7 that have ended in each presentation: horizon and ended_at, the time at which
+    a later day was first logged."""
+    months = F.explode(F.sequence(F.lit(1), F.lit(FEATURE_MONTHS)))
+    return (days.withColumn("horizon", months).where(F.col("date") >= F.col("horizon") * DAYS_PER_MONTH)
+            .groupBy(*PRESENTATION, "horizon").agg(F.min("first_logged").alias("ended_at")))
+
+
+def first_alerts(monthly: DataFrame, days: DataFrame, features: DataFrame, trees: DataFrame) -> DataFrame:
+    """The first month at whose end each enrolment is in an at-risk leaf of that month's tree.
+
+    An enrolment's row of ``features`` at a horizon gets the clicks of ``monthly`` up to it.
+    """
+    h = F.col("horizon")
+    upto = [F.when(F.lit(i) <= h, F.col(c)).cast("double").alias(c) for i, c in enumerate(MONTH_COLUMNS, start=1)]
+    clicks = sum((F.when(F.lit(i) <= h, F.col(c)).otherwise(0) for i, c in enumerate(MONTH_COLUMNS, start=1)),
+                 F.lit(0))
+    rows = monthly.join(sized_broadcast(ended_months(days)), PRESENTATION).select(
+        *ENROLMENT, "horizon", "ended_at", *upto, (clicks / h).alias("vle_click_average"))
+    static = features.drop(*MONTH_COLUMNS, "vle_click_average")
+    weight = F.col("fail_weight") + F.col("pass_weight")
+    verdicts = trees.where(F.col("prediction") == FAIL).select(
+        "horizon", F.col("node_id").alias("leaf_id"), (F.col("fail_weight") / weight).alias("fail_share"))
+    at_risk = route_rows(rows.join(static, [*ENROLMENT, "horizon"]), trees, ["horizon"]).join(
+        sized_broadcast(verdicts), ["horizon", "leaf_id"])
+    first = at_risk.groupBy(*ENROLMENT).agg(
+        F.min(F.struct("horizon", "leaf_id", "fail_share", "ended_at")).alias("a"))
+    return first.select(*ENROLMENT, F.col("a.horizon").cast("int").alias("month"), "a.leaf_id", "a.fail_share",
+                        F.col("a.ended_at").alias("alerted_at"))
+
 
 def at_risk_alerts(spark: SparkSession, source: str, vle: DataFrame, features: DataFrame,
                    trees: DataFrame, out_dir: str, checkpoint: str,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int = 100) -> DataFrame:
     """Alert when a streaming enrolment first reaches an at-risk leaf of the tree for its current
     month.
 
-    The state store keeps each enrolment's monthly clicks and latest course month. Every
-    micro-batch re-scores the enrolments it changed: their row of ``features`` at the current
-    horizon (month, at most 7) gets the streamed monthly clicks and their mean, is routed through
-    that horizon's tree (``trees`` keyed by ``horizon``), and alerts when the leaf predicts Fail.
-    Enrolments already alerted in an earlier batch are skipped, so each alerts once. Alerts are
-    written per batch (replays rewrite the same folder).
+    A month is judged once it has ended in the presentation, so students who stop clicking are
+    judged too. The alerts depend only on the rows seen so far, not on micro-batches: a late row can
+    still change them. Each batch writes the table of alerts anew.
     """
-    from riskpath.operators.trees import FAIL, route_rows
-
     clicks = read_stream(spark, source, "student_vle", max_files_per_trigger)
-    sites = sized_broadcast(vle.select(*PRESENTATION, "id_site"))
-    known = clicks.join(sites, [*PRESENTATION, "id_site"], "inner").withColumn("month", course_month("date"))
-    per = known.groupBy(*ENROLMENT).agg(
-        F.max("month").alias("month"),
-        F.max("logged_at").alias("last_logged_at"),
-        *[F.sum(F.when(F.col("month") == m, F.col("sum_click")).otherwise(F.lit(0))).cast("double").alias(c)
-          for m, c in enumerate(MONTH_COLUMNS, start=1)],
-    )
-    leaf_verdict = trees.select("horizon", F.col("node_id").alias("leaf_id"), "prediction",
-                                (F.col("fail_weight") / (F.col("fail_weight") + F.col("pass_weight"))).alias("fail_share"))
-    static = features.drop(*MONTH_COLUMNS, "vle_click_average")
+    monthly = monthly_table(clicks, vle, f"{out_dir}/monthly")
+    days = day_table(clicks, f"{out_dir}/days")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = batch.withColumn("horizon", F.least(F.col("month"), F.lit(len(MONTH_COLUMNS))))
-        h = F.col("horizon")
-        months = [F.when(F.lit(i) <= h, F.col(c)).alias(c) for i, c in enumerate(MONTH_COLUMNS, start=1)]
-        present = sum((F.when(F.lit(i) <= h, F.lit(1)).otherwise(F.lit(0)) for i in range(1, len(MONTH_COLUMNS) + 1)), F.lit(0))
-        total = sum((F.coalesce(F.when(F.lit(i) <= h, F.col(c)), F.lit(0.0)) for i, c in enumerate(MONTH_COLUMNS, start=1)), F.lit(0.0))
-        rows = current.select(*ENROLMENT, "horizon", "month", "last_logged_at", *months,
-                              (total / present).alias("vle_click_average"))
-        scored = route_rows(rows.join(static, [*ENROLMENT, "horizon"], "inner"), trees, ["horizon"])
-        flagged = scored.join(F.broadcast(leaf_verdict), ["horizon", "leaf_id"], "inner").where(
-            F.col("prediction") == FAIL)
-        previous = f"{out_dir}/alerts"
-        if path_exists(spark, previous):
-            earlier = spark.read.schema(ALERT_SCHEMA).parquet(previous).where(
-                F.col("batch_id") < batch_id).select(*ENROLMENT)
-            flagged = flagged.join(earlier, ENROLMENT, "left_anti")
-        flagged.select(*ENROLMENT, F.col("month").cast("int").alias("month"), "horizon", "leaf_id",
-                       "fail_share", F.col("last_logged_at").alias("alerted_at")).write.mode("overwrite").parquet(
-            f"{previous}/batch_id={batch_id}")
-
-    _run(per.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
-    if path_exists(spark, f"{out_dir}/alerts"):
-        return spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/alerts")
-    return spark.createDataFrame([], ALERT_SCHEMA)
+        monthly.add(monthly_click_pivot(known_site_clicks(batch, vle)), batch_id)
+        days.add(first_logged(batch), batch_id)
+        first_alerts(monthly.read(), days.read(), features, trees).write.mode("overwrite").parquet(
+            f"{out_dir}/alerts")
+
+    _run(clicks, write, checkpoint)
+    alerts = first_alerts(monthly.read(), days.read(), features, trees)
+    return spark.read.schema(alerts.schema).parquet(f"{out_dir}/alerts") if path_exists(
+        spark, f"{out_dir}/alerts") else alerts

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from riskpath.operators import clicks as click_ops
 from riskpath.operators import submissions as sub_ops
 from riskpath.plans import streams
-from riskpath.sources.tables import read_table
+from riskpath.sources.tables import ENROLMENT, read_table
 from riskpath.streaming import jobs
+from riskpath.streaming.running_table import RunningTable
 
 from sql_reference import assert_matches_sql
 
@@ -61,32 +62,53 @@ def _feed(files, upto, folder):
             os.utime(target, (base + 60 * i, base + 60 * i))
 
 
-def test_late_detection_survives_restart_and_batching(spark, sf0001, landing):
-    _, files = landing
-    inbox = tempfile.mkdtemp(prefix="riskpath-inbox-")
-    out = tempfile.mkdtemp(prefix="riskpath-out-")
-    cp = os.path.join(out, "checkpoint")
-    _feed(files, 3, inbox)
-    jobs.late_click_detection(spark, inbox, os.path.join(out, "late"), cp)
-    _feed(files, 6, inbox)
-    result = jobs.late_click_detection(spark, inbox, os.path.join(out, "late"), cp)
-    assert_matches_sql(result, sf0001, jobs.STREAM_LATE_CLICK_DETECTION_SQL)
-    again = jobs.late_click_detection(spark, inbox, os.path.join(out, "late"), cp)
-    assert_matches_sql(again, sf0001, jobs.STREAM_LATE_CLICK_DETECTION_SQL)
-
-
-def test_upsert_survives_restart_and_batching(spark, sf0001, landing):
-    _, files = landing
+def _jobs(spark, tables_dir):
+    """Every stream of the click log as a function of (inbox, output, checkpoint, files per batch)."""
+    vle = read_table(spark, tables_dir, "vle")
+    return [
+        (jobs.STREAM_CLICK_DEDUP_SQL, lambda *a: jobs.dedup_clicks(spark, *a)),
+        (jobs.STREAM_DAILY_CLICK_UPSERT_SQL, lambda *a: jobs.daily_click_upsert(spark, *a)),
+        (jobs.STREAM_LATE_CLICK_DETECTION_SQL, lambda *a: jobs.late_click_detection(spark, *a)),
+        (click_ops.MONTHLY_CLICK_PIVOT_SQL, lambda inbox, *a: jobs.monthly_click_features(spark, inbox, vle, *a)),
+    ]
+
+
+@pytest.mark.parametrize("which", range(4), ids=["dedup", "daily", "late", "monthly"])
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_same_table_after_any_batches_and_a_restart(spark, sf0001, landing, which, files_per_batch):
+    sql, run = _jobs(spark, sf0001)[which]
+    inbox, out = tempfile.mkdtemp(prefix="riskpath-inbox-"), tempfile.mkdtemp(prefix="riskpath-out-")
+    for upto in (2, 6, 6):  # stopped after two files; the last run finds nothing new
+        _feed(landing[1], upto, inbox)
+        result = run(inbox, os.path.join(out, "table"), os.path.join(out, "checkpoint"), files_per_batch)
+    assert_matches_sql(result, sf0001, sql)
+
+
+def test_a_batch_run_again_counts_once(spark):
+    rows = spark.createDataFrame([("A", "2013B", 1, 2), ("A", "2013B", 1, 3), (None, "", 1, 4)],
+                                 "code_module string, code_presentation string, id_student long, n long")
+    table = RunningTable(os.path.join(tempfile.mkdtemp(prefix="riskpath-out-"), "t"), rows, ENROLMENT, {"n": F.sum})
+    assert table.read().count() == 0
+    for batch in (0, 1, 1):
+        table.add(rows, batch)
+    assert sorted(r.n for r in table.read().collect()) == [8, 10]
+
+
+def test_alerts_do_not_depend_on_batches(spark, sf0001, landing):
+    from riskpath.plans.modeling import TreeStore
+    from riskpath.plans.pipeline import FeaturePipeline
+
+    pipeline = FeaturePipeline(spark, sf0001, "alerts_test")
+    trees = TreeStore(pipeline).ensure([1]).drop("importance")
     inbox = tempfile.mkdtemp(prefix="riskpath-inbox-")
-    out = tempfile.mkdtemp(prefix="riskpath-out-")
-    cp = os.path.join(out, "checkpoint")
-    _feed(files, 2, inbox)
-    jobs.daily_click_upsert(spark, inbox, os.path.join(out, "daily"), cp)
-    _feed(files, 6, inbox)
-    result = jobs.daily_click_upsert(spark, inbox, os.path.join(out, "daily"), cp)
-    assert_matches_sql(result, sf0001, jobs.STREAM_DAILY_CLICK_UPSERT_SQL)
-    dedup = jobs.dedup_clicks(spark, inbox, os.path.join(out, "dedup"), os.path.join(out, "cp2"))
-    assert_matches_sql(dedup, sf0001, jobs.STREAM_CLICK_DEDUP_SQL)
+    _feed(landing[1], 6, inbox)
+    found = []
+    for files_per_batch in (3, 100):
+        out = tempfile.mkdtemp(prefix="riskpath-out-")
+        found.append(sorted(map(tuple, jobs.at_risk_alerts(
+            spark, inbox, read_table(spark, sf0001, "vle"), pipeline.training(), trees,
+            os.path.join(out, "alerts"), os.path.join(out, "cp"), files_per_batch).collect())))
+    assert found[0] == found[1] and found[0]
 
 
 def test_at_risk_alerts_fire_once_per_enrolment(spark, sf001):
@@ -104,4 +126,4 @@ def test_at_risk_alerts_fire_once_per_enrolment(spark, sf001):
         assert df.groupBy("code_module", "code_presentation", "id_student").count().where("count > 1").count() == 0
         keys = pipeline.training().select("code_module", "code_presentation", "id_student").distinct()
         assert df.join(keys, ["code_module", "code_presentation", "id_student"], "left_anti").count() == 0
-        assert df.where("horizon > 7 OR horizon < 1 OR fail_share < 0.5").count() == 0
+        assert df.where("month > 7 OR month < 1 OR fail_share < 0.5").count() == 0
