@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from riskpath.plans import activity, dormant, features, modeling, profiling, quality, streams
+from riskpath.plans import activity, dormant, features, forecasting, modeling, profiling, quality, streams
 
-MODULES = [activity, features, modeling, profiling, quality, dormant, streams]
+MODULES = [activity, features, modeling, forecasting, profiling, quality, dormant, streams]
 
 
 def jobs() -> dict:

@@ -12,7 +12,7 @@ A rule is ``(feature, sign, low, high)``: the interval ``(low, high]`` with a NU
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpath.functions.joins import sized_broadcast
@@ -185,6 +185,26 @@ def supporting_rules(nodes: DataFrame, foils: DataFrame, key: list[str] = TREE_K
     return own.join(matched, [*key, "leaf_id", "feature"], "left_anti")
 
 
+def leaf_rules(nodes: DataFrame, foils: DataFrame, paths: DataFrame, foil_merged: DataFrame,
+               support: DataFrame, key: list[str] = TREE_KEY) -> DataFrame:
+    """Every leaf with its weights, verdict and foil, and its rules as arrays: ``path_rules`` from
+    the root down, ``foil_rules`` and ``support_rules`` by feature name."""
+    leaf = [*key, "leaf_id"]
+    low, high = path_rule_bounds(F.col("sign"), F.col("threshold"))
+    steps = paths.select(*leaf, "step", "feature", "sign", low.alias("low"), high.alias("high"))
+    out = nodes.where(F.col("left_id").isNull()).select(
+        *key, F.col("node_id").alias("leaf_id"), "prediction", "impurity", "fail_weight", "pass_weight",
+    ).join(foils.select(*leaf, "foil_leaf_id", "distance"), leaf, "left")
+    rule = ["feature", "sign", "low", "high"]
+    for name, rules, order in (("path_rules", steps, ["step"]), ("foil_rules", foil_merged, []),
+                               ("support_rules", support, [])):
+        lists = rules.groupBy(*leaf).agg(F.sort_array(F.collect_list(F.struct(*order, *rule))).alias("r_"))
+        plain = F.transform("r_", lambda x: F.struct(*[x[c].alias(c) for c in rule]))
+        none = F.array().cast("array<struct<feature:string,sign:string,low:double,high:double>>")
+        out = out.join(lists, leaf, "left").withColumn(name, F.coalesce(plain, none)).drop("r_")
+    return out
+
+
 def satisfies(value: Column, low: Column, high: Column) -> Column:
     """``low < value <= high`` with NULL bounds open."""
     return (low.isNull() | (value > low)) & (high.isNull() | (value <= high))
@@ -260,10 +280,3 @@ def path_rule_bounds(sign: Column, threshold: Column) -> tuple[Column, Column]:
         F.when(sign == ">", threshold).cast("double"),
         F.when(sign == "<=", threshold).cast("double"),
     )
-
-
-def numbered_by_feature(df: DataFrame, partition_cols: list[str]) -> DataFrame:
-    """``step`` 1, 2, ... in ascending feature name within each partition (one row's rules)."""
-    return df.withColumn(
-        "step", F.row_number().over(Window.partitionBy(*partition_cols).orderBy("feature")).cast("int")
-    )

@@ -7,7 +7,7 @@ These functions take the training rows (every horizon, both splits) and a node t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpath.functions.calendar import FEATURE_MONTHS
@@ -37,6 +37,7 @@ class LeafTables:
         self.foil_rules = ex.foil_rules(self.nodes, self.foils, key, self.paths).checkpoint()
         self.support = ex.supporting_rules(self.nodes, self.foils, key, self.paths, self.foil_rules).checkpoint()
         self.leaf_ancestors = ex.leaf_ancestors(self.nodes, key, self.paths).checkpoint()
+        self.rules = ex.leaf_rules(self.nodes, self.foils, self.paths, self.foil_rules, self.support, key).checkpoint()
 
 
 # The most recent node table and its per-leaf tables (holding the DataFrame keeps its id unique).
@@ -171,37 +172,46 @@ def merged_rules(training: DataFrame, nodes: DataFrame, key: list[str]) -> DataF
     ).select(*lead, "feature", "sign", "low", "high", "rows")
 
 
-def rule_sentences(training: DataFrame, nodes: DataFrame, key: list[str]) -> DataFrame:
-    """Path, foil, violation and support rules of every row as English sentences."""
-    lead = _tree_key_cols(key)
-    part = [*lead, *ROW_KEY]
-    paths = decision_paths(training, nodes, key)
-    low, high = ex.path_rule_bounds(F.col("sign"), F.col("threshold"))
-    path_s = paths.select(
-        *part, F.lit("path").alias("kind"), "step",
-        ex.sample_sentence(F.col("feature"), F.col("sign"), low, high, F.col("value")).alias("sentence"),
-    )
+KINDS = ("path", "foil", "violation", "support")
+
+
+def explanations(training: DataFrame, nodes: DataFrame, key: list[str]) -> DataFrame:
+    """Per row: its leaf, verdict and nearest foil, and an array of sentences for each of KINDS.
+
+    The rules of each leaf are arrays in one small broadcast table, so the rows are read once and
+    never shuffled.
+    """
     r, lt = _with_foils(training, nodes, key)
-    foil_r = ex.attach_per_leaf(r, lt.foil_rules, key).withColumn(
-        "value", F.col("_features")[F.col("feature")]
-    )
-    foil_s = ex.numbered_by_feature(foil_r, part).select(
-        *part, F.lit("foil").alias("kind"), "step",
-        ex.foil_sentence(F.col("feature"), F.col("sign"), F.col("low"), F.col("high")).alias("sentence"),
-    )
-    violated = foil_r.where(~ex.satisfies(F.col("value"), F.col("low"), F.col("high")))
-    viol_s = ex.numbered_by_feature(violated, part).select(
-        *part, F.lit("violation").alias("kind"), "step",
-        ex.violation_sentence(F.col("feature"), F.col("sign"), F.col("low"), F.col("high"),
-                              F.col("value")).alias("sentence"),
-    )
-    support = supporting_rules(training, nodes, key)
-    sup_s = ex.numbered_by_feature(support, part).select(
-        *part, F.lit("support").alias("kind"), "step",
-        ex.sample_sentence(F.col("feature"), F.col("sign"), F.col("low"), F.col("high"),
-                           F.col("value")).alias("sentence"),
+
+    def value(rule: Column) -> Column:
+        return F.col("_features")[rule["feature"]]
+
+    def sample(rule: Column) -> Column:
+        return ex.sample_sentence(rule["feature"], rule["sign"], rule["low"], rule["high"], value(rule))
+
+    violated = F.filter("foil_rules", lambda x: ~ex.satisfies(value(x), x["low"], x["high"]))
+    return ex.attach_per_leaf(r, lt.rules, key).select(
+        *_tree_key_cols(key), *ROW_KEY, "leaf_id",
+        F.when(F.col("prediction") == FAIL, F.lit("Fail")).otherwise(F.lit("Pass")).alias("predicted_class"),
+        "impurity", "fail_weight", "pass_weight", "foil_leaf_id", "distance",
+        F.transform("path_rules", sample).alias("path"),
+        F.transform("foil_rules", lambda x: ex.foil_sentence(
+            x["feature"], x["sign"], x["low"], x["high"])).alias("foil"),
+        F.transform(violated, lambda x: ex.violation_sentence(
+            x["feature"], x["sign"], x["low"], x["high"], value(x))).alias("violation"),
+        F.transform("support_rules", sample).alias("support"),
     )
-    return path_s.unionByName(foil_s).unionByName(viol_s).unionByName(sup_s)
+
+
+def rule_sentences(training: DataFrame, nodes: DataFrame, key: list[str]) -> DataFrame:
+    """Path, foil, violation and support rules of every row as English sentences."""
+    def numbered(kind: str) -> Column:
+        return F.transform(kind, lambda text, i: F.struct(
+            F.lit(kind).alias("kind"), (i + 1).cast("int").alias("step"), text.alias("sentence")))
+
+    part = [*_tree_key_cols(key), *ROW_KEY]
+    return explanations(training, nodes, key).select(*part, F.explode(F.concat(*map(numbered, KINDS))).alias("s")).select(
+        *part, "s.*")
 
 
 def binary_scores(assigned: DataFrame, group_cols: list[str], truth: str = "label",

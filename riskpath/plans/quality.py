@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpath.functions.scores import parse_score
+from riskpath.operators import cleaning
 from riskpath.operators.quality import quarantine, rule_counts
 from riskpath.sources.tables import TABLE_NAMES, load_tables
 from riskpath.sources.workspace import Workspace
@@ -36,3 +37,20 @@ def validate_raw_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir, "validate_raw_extracts")
     q = ws.write(quarantine(load_tables(spark, tables_dir)), "quarantine", partition_by=["table_name", "rule"])
     return rule_counts(q.select("table_name", "rule", "record", F.col("copies")))
+
+
+def clean_raw_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop re-delivered rows, keep only the latest re-mark and unify region spellings.
+
+    Writes the cleaned tables (``clean/<table>``) and the removed rows with their reason
+    (``removed/<table>``), and reports the rows of each table.
+    """
+    ws = Workspace(spark, tables_dir, "clean_raw_extracts")
+    tables = load_tables(spark, tables_dir)
+    reports = []
+    for name in ("student_info", "student_vle", "student_assessment"):
+        judged = ws.write(cleaning.judge(tables.get(name)), f"judged/{name}")
+        ws.write(cleaning.cleaned(judged), f"clean/{name}")
+        ws.write(cleaning.removed(judged), f"removed/{name}")
+        reports.append(cleaning.cleaning_counts(judged).select(F.lit(name).alias("table_name"), "*"))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
