@@ -69,7 +69,7 @@ def features_from_state(state: DataFrame) -> DataFrame:
     """Feature rows of enrolments with at least one click and one submission."""
     ready = state.where((F.col("click_rows") > 0) & (F.col("submissions") > 0)).withColumn(
         "_mean", F.try_divide(F.col("_s"), F.col("_scored").cast("double"))
-    ).withColumn("average_score", sub_ops.average_score_expr())
+    ).withColumn("average_score", sub_ops.average_score_expr(F.col("_mean")))
     difficulty = ready.groupBy(*PRESENTATION).agg(F.avg("average_score").alias("course_difficulty"))
     return ready.join(sized_broadcast(difficulty), PRESENTATION, "inner").select(
         *FEATURE_COLUMNS[:3], "average_score", F.col("sum_clicks").cast("bigint").alias("sum_clicks"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskpath.functions.scores import parse_score
 from riskpath.operators.encoding import scale_features
 from riskpath.plans.pipeline import FeaturePipeline
-from riskpath.plans.refresh import FeatureStore
+from riskpath.plans.refresh import SUMS, FeatureStore, features_from_state
 from riskpath.sources.tables import ENROLMENT, load_tables, read_table
 from riskpath.sources.workspace import Workspace, input_fingerprint
 from riskpath.streaming import jobs
@@ -85,3 +85,15 @@ def test_refresh_admits_new_enrolments_and_skips_old_batches(spark, sf0001):
     rounded = lambda df: df.select(*ENROLMENT, F.round("average_score", 6), "sum_clicks",
                                    F.round("course_difficulty", 6), "assessments_amount")
     assert rounded(result).exceptAll(rounded(whole)).count() == 0 and result.count() == whole.count()
+
+
+def test_stored_sums_give_weighted_and_plain_averages(spark):
+    sums = lambda **own: [own.get(c) for c in SUMS]
+    rows = [("A", "p", 1, *sums(click_rows=2, sum_clicks=5, submissions=2, _scored=2, _weighted=2, _sw=700.0, _w=10.0, _s=150.0)),
+            ("A", "p", 2, *sums(click_rows=1, sum_clicks=1, submissions=2, _scored=2, _weighted=1, _sw=80.0, _w=1.0, _s=100.0)),
+            ("A", "p", 3, *sums(click_rows=1, sum_clicks=1, submissions=2, _scored=1, _weighted=2, _sw=80.0, _w=2.0, _s=80.0)),
+            ("A", "p", 4, *sums(click_rows=1, sum_clicks=1))]
+    kinds = ", ".join(f"{c} {'double' if c in ('_sw', '_w', '_s') else 'long'}" for c in SUMS)
+    state = spark.createDataFrame(rows, f"code_module string, code_presentation string, id_student long, {kinds}")
+    got = {r.id_student: (r.average_score, r.course_difficulty) for r in features_from_state(state).collect()}
+    assert got == {1: (70.0, 60.0), 2: (50.0, 60.0), 3: (None, 60.0)}
