@@ -27,7 +27,7 @@ Keys = Callable[..., tuple[np.ndarray, np.ndarray]]
 def _question(block: int, keys: np.ndarray, counts: np.ndarray, ranges: int, short: bool) -> pa.Table:
     """The distinct keys of a block and their counts, one row for each range of hashes."""
     distinct, place = np.unique(keys, return_inverse=True)
-    sums = np.bincount(place, counts, len(distinct)).astype(np.int32)
+    sums = np.clip(np.bincount(place, counts, len(distinct)), -2**31, 2**31 - 1).astype(np.int32)
     low = np.uint64(32)
     parts, first = np.unique((distinct >> low) * np.uint64(ranges) >> low, return_index=True)
     if short:  # the range tells the leading bits, these are the 32 next ones

@@ -1,19 +1,19 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree holds contexts of one or more words before a token. A context is kept if it is common
+The tree holds contexts of one or more words before a token. A context is kept if it is repeated
 and if its next words differ enough from those of its own ending. Each token is predicted in the
 longest context of the tree that precedes it, smoothed by the shorter ones and at last by the word's
-own frequency. Counts of contexts with their next words stay spread over the cluster; only the
-contexts themselves, whose number is bounded, go to every task.
+own frequency. Contexts and their counts stay spread over the cluster: each block of documents
+asks only for those that it holds, so the tree may grow with the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +23,8 @@ from riskpath.llm.hashing import BASE, scramble, word_hashes
 
 END = scramble(np.array([1], dtype=np.uint64))  # the token after the last word
 START = scramble(np.array([2], dtype=np.uint64))  # stands before the first word
-PART = 2500  # texts of a batch whose contexts are counted at a time
-LONGER = 10  # longer contexts are made of words so many times as common as a context has to be
-CLASSES = 64  # next words are compared in so many hash classes, which never adds divergence
+UNITS = 16  # gains are added up in whole parts of a nat
+GAINS = 1 << 40  # taken from the range numbers of gains, to tell them from those of counts
 SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
 
 
@@ -38,109 +37,35 @@ def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(own), np.array([len(x) for x in own])
 
 
-def contexts_of(tokens: np.ndarray, sizes: np.ndarray, depth: int) -> list[np.ndarray]:
-    """A hash of the 1, 2, ... ``depth`` tokens before each token, 0 where the text has fewer."""
-    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    found, before = [], np.zeros(len(tokens), dtype=np.uint64)
-    for d in range(1, depth + 1):
-        last = np.where(place >= d, np.roll(tokens, d), START)
-        before = scramble(before * BASE + last)
-        found.append(np.where(place >= d - 1, before, np.uint64(0)))
-    return found
-
-
-def pairs(context: np.ndarray, following: np.ndarray) -> np.ndarray:
-    return scramble(context * BASE + following)
-
-
-@dataclass
-class Contexts:
-    """Kept contexts of one length, sorted, and how often each occurs."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-    def find(self, context: np.ndarray) -> np.ndarray:
-        """The count of each context, 0 for those not kept."""
-        if not len(self.keys):
-            return np.zeros(len(context))
-        at = np.minimum(np.searchsorted(self.keys, context), len(self.keys) - 1)
-        return np.where(self.keys[at] == context, self.counts[at], 0)
-
+def previous(values: np.ndarray, sizes: np.ndarray, first: np.ndarray | int) -> np.ndarray:
+    """The value of the token before each token, ``first`` at the start of a text."""
+    out = np.roll(values, 1)
+    out[np.cumsum(sizes) - sizes] = first
+    return out
 
-def keep_contexts(docs: DataFrame, vocabulary: DataFrame, depth: int, least: float,
-                  least_gain: float) -> list[Contexts]:
-    """Contexts that occur at least ``least`` times in ``docs`` (text) and pass the divergence test.
 
-    Only words of ``vocabulary`` (token, n) that are that common can form one.
-
-    A context stays if its count times the Kullback-Leibler divergence of its next words from those
-    of the context one word shorter is ``least_gain`` nats or more.
-    """
-    common = vocabulary.where(F.col("n") >= least).toPandas()  # tokens / least rows at most
-    words = [np.sort(np.append(common["token"][common["n"] >= n].to_numpy().view(np.uint64), START))
-             for n in (least, least * LONGER)]
+def strings_of(tokens: np.ndarray, sizes: np.ndarray, depth: int) -> list[np.ndarray]:
+    """Hashes of the 1, 2, ... ``depth + 1`` tokens that end with each token, 0 where the text,
+    with its start, has fewer."""
+    found, first = [tokens], START
+    for _ in range(depth):
+        before = previous(found[-1], sizes, first)
+        found.append(np.where(before != 0, scramble(before * BASE + tokens), np.uint64(0)))
+        first = 0
+    return found
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes | None]]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, PART):
-                yield batch.column(0).slice(at, PART).to_pylist()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in parts(batches):
-            tokens, sizes = tokens_of(texts)
-            place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            kind = (tokens >> np.uint64(58)).astype(np.int64)
-            shorter = np.zeros(len(tokens), dtype=np.uint64)
-            for d, context in enumerate([shorter, *contexts_of(tokens, sizes, depth)]):
-                fits = np.ones(len(tokens), dtype=bool)
-                for back in range(1, d + 1):
-                    before = np.where(place >= back, np.roll(tokens, back), START)
-                    known = words[d > 1]
-                    fits &= known[np.minimum(np.searchsorted(known, before), len(known) - 1)] == before
-                own = np.flatnonzero(fits & (context != 0)) if d else slice(None)
-                keys, first, at = np.unique(context[own], return_index=True, return_inverse=True)
-                cell, n = np.unique(at * CLASSES + kind[own], return_counts=True)
-                yield pa.RecordBatch.from_pydict({
-                    "depth": np.full(len(cell), d, dtype=np.int32), "context": keys[cell // CLASSES].view(np.int64),
-                    "shorter": shorter[own][first][cell // CLASSES].view(np.int64), "kind": cell % CLASSES, "n": n})
-                shorter = context
-
-    counted = (docs.select(F.col("text").cast("binary"))
-               .mapInArrow(count, "depth int, context long, shorter long, kind long, n long")
-               .groupBy("depth", "context", "shorter", "kind").agg(F.sum("n").alias("n"))
-               .groupBy("depth", "context", "shorter")
-               .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("kind", "n"))).alias("n"))
-               .where(F.col("total") >= least)
-               .select("depth", "context", "shorter", "total", F.transform(
-                   F.sequence(F.lit(0), F.lit(CLASSES - 1)),
-                   lambda k: F.coalesce(F.col("n")[k.cast("long")], F.lit(0))).alias("n")))
-    rows = counted.toPandas()  # (depth + 1) * tokens / least at most
-    chance, kept = {}, []
-    for d, own in rows.groupby("depth"):
-        n = np.array(own["n"].tolist(), dtype=float) + 0.5
-        share = n / n.sum(axis=1, keepdims=True)
-        chance |= zip(zip(own["depth"], own["context"]), share)
-        if d:
-            before = np.array([chance[d - 1, s] for s in own["shorter"]])
-            gain = own["total"].to_numpy() * (share * np.log(share / before)).sum(axis=1)
-            stay = own[gain >= least_gain]
-            keys = stay["context"].to_numpy().view(np.uint64)
-            order = np.argsort(keys)
-            kept.append(Contexts(keys[order], stay["total"].to_numpy(dtype=float)[order]))
-    return kept
-
-
-def score_texts(docs: DataFrame, depth: int = 2, least_share: float = 1e-4, least_gain: float = 100.0,
+def score_texts(docs: DataFrame, depth: int = 2, least: int = 2, least_gain: float = 100.0,
                 shorter_weight: float = 0.4) -> DataFrame:
     """Scores of ``docs`` (doc_id, text, held_out) by a tree learned from those not held out.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (each token by its own frequency, with one added to its count) and score, the log10
     probability of the text in the tree; all words never seen count as one word. A null text is
-    empty and has only its end. Kept contexts make up ``least_share`` of all tokens or more, so there
-    are ``depth / least_share`` at most. ``shorter_weight`` is the share of each prediction that is
-    left to the next shorter context.
+    empty and has only its end. A context of up to ``depth`` words is kept if it occurs ``least``
+    times in training and its count times the Kullback-Leibler divergence of its next words from
+    those of the context one word shorter is ``least_gain`` nats or more. ``shorter_weight`` is the
+    share of each prediction that is left to the next shorter context.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,41 +73,62 @@ def score_texts(docs: DataFrame, depth: int = 2, least_share: float = 1e-4, leas
             yield pa.RecordBatch.from_pydict({"token": keys.view(np.int64), "n": n})
 
     learned = docs.where("not held_out").select(F.col("text").cast("binary"))
-    vocabulary = written(learned.mapInArrow(count, "token long, n long").groupBy("token")
-                         .agg(F.sum("n").alias("n")), "vocabulary")
-    words, train_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).head()
-    kept = docs.sparkSession.sparkContext.broadcast(
-        keep_contexts(learned, vocabulary, depth, max(2.0, least_share * train_tokens), least_gain))
-
-    def events(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
-        """Tokens, tokens of each text, how often the contexts before them occur (0: not kept), and
-        keys of the tokens and of their pairs with kept contexts."""
+    words, train_tokens = (learned.mapInArrow(count, "token long, n long").groupBy("token")
+                           .agg(F.sum("n").alias("n")).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).head())
+    # No next word gains more than log(train_tokens), so rarer contexts can't reach least_gain.
+    enough = max(least, 1, least_gain / np.log(max(train_tokens, 2)))
+
+    def trained(table: pa.Table, sizes: np.ndarray) -> np.ndarray:
+        return np.repeat(~table["held_out"].to_numpy().astype(bool), sizes)
+
+    def strings(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens, sizes = tokens_of(table["text"].to_pylist())
-        before = contexts_of(tokens, sizes, depth)
-        counts = [k.find(c) for k, c in zip(kept.value, before)]
-        return tokens, sizes, counts, [tokens, *(pairs(c[n > 0], tokens[n > 0]) for c, n in zip(before, counts))]
+        keys = np.concatenate(strings_of(tokens, sizes, depth))
+        return keys, np.tile(trained(table, sizes), depth + 1) & (keys != 0)
 
-    def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        _, sizes, counts, keys = events(table)
-        train = np.repeat(~table["held_out"].to_numpy().astype(bool), sizes)
-        return np.concatenate(keys), np.concatenate([train, *(train[n > 0] for n in counts)])
+    def events(table: pa.Table, told: pa.Table) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+        """Tokens of each text; for each length how often the strings that end with each token occur,
+        the contexts before each token, and how often these occur."""
+        tokens, sizes = tokens_of(table["text"].to_pylist())
+        found = strings_of(tokens, sizes, depth)
+        seen = np.split(np.abs(totals_of(np.concatenate(found), told)).astype(float), depth + 1)
+        texts = seen[0][-1]  # each text has one end, and one start
+        contexts = [previous(x, sizes, 0 if d else START) for d, x in enumerate(found[:-1])]
+        return sizes, seen, contexts, [previous(n, sizes, 0 if d else texts) for d, n in enumerate(seen[:-1])]
+
+    def gains(table: pa.Table, told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        sizes, seen, contexts, counts = events(table, told)
+        train, keys, sums = trained(table, sizes), [], []
+        shorter = np.full(len(train), float(train_tokens))
+        for d, (context, n) in enumerate(zip(contexts, counts)):
+            at = n >= enough
+            gain, own = np.zeros(len(train)), at & train
+            gain[own] = np.log(seen[d + 1][own] / n[own] * shorter[own] / seen[d][own])
+            keys.append(context[at])
+            sums.append(gain[at] * UNITS)
+            shorter = n
+        return np.concatenate(keys), np.concatenate(sums)
 
     def score(table: pa.Table, told: pa.Table) -> pa.Table:
-        tokens, sizes, counts, keys = events(table)
-        totals = np.abs(totals_of(np.concatenate(keys), told)).astype(float)
-        seen, *joint = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
-        alone = (seen + 1) / (train_tokens + words + 1)
+        of_gains = pc.less(told["part"], 0)
+        sizes, seen, contexts, counts = events(table, told.filter(pc.invert(of_gains)))
+        common = [n >= enough for n in counts]
+        gain = np.abs(totals_of(np.concatenate([c[at] for c, at in zip(contexts, common)]),
+                                told.filter(of_gains))) / UNITS
+        alone = (seen[0] + 1) / (train_tokens + words + 1)
         chance = alone.copy()
-        for n, both in zip(counts, joint):
-            at = n > 0
-            chance[at] = (1 - shorter_weight) * both / n[at] + shorter_weight * chance[at]
+        for at, n, both, own in zip(common, counts, seen[1:], np.split(gain, np.cumsum([x.sum() for x in common])[:-1])):
+            at = np.flatnonzero(at)[own >= least_gain]
+            chance[at] = (1 - shorter_weight) * both[at] / n[at] + shorter_weight * chance[at]
         doc = np.repeat(np.arange(len(sizes)), sizes)
         sums = lambda x: np.bincount(doc, x, len(sizes))
         return pa.table({
             "doc_id": table["doc_id"].cast(pa.int64()), "held_out": table["held_out"], "n_tokens": sizes,
-            "n_known": sums(seen > 0).astype(np.int64), "base_score": sums(np.log10(alone)),
+            "n_known": sums(seen[0] > 0).astype(np.int64), "base_score": sums(np.log10(alone)),
             "score": sums(np.log10(chance))})
 
     corpus = Corpus(docs.select("doc_id", "held_out", "text"))
-    return corpus.apply(corpus.totals(keys_of), score, SCORED).withColumn(
+    told = written(corpus.totals(strings), "strings")
+    gained = corpus.totals(gains, told=told).withColumn("part", F.col("part") - GAINS)
+    return corpus.apply(told.unionByName(gained), score, SCORED).withColumn(
         "train_tokens", F.lit(train_tokens).cast("long"))

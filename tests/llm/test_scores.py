@@ -44,3 +44,14 @@ def test_context_helps_on_texts_held_out(spark):
     held = [r for r in got.values() if r.held_out]
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
     assert score_texts(docs.limit(0)).count() == 0
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    rows = [(i, "so it goes " * 4000, False) for i in range(60)]
+    rows += [(100 + i, "zub nim", False) for i in range(60)]
+    rows += [(200 + i, "ka lo mi" if i % 2 else "ke lo mu", False) for i in range(400)]
+    rows += [(900, "zub nim", True), (901, "ka lo mi", True), (902, "ka lo mu", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    got = {r.doc_id: r for r in score_texts(docs).where("held_out").collect()}
+    assert got[900].score > got[900].base_score + 6  # one word tells the next
+    assert got[901].score > got[902].score + 0.5  # only two words together do
