@@ -20,12 +20,15 @@ ASSIGNED = re.compile(
     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A string of a credential's length; a sensitive word must stand shortly before it.
+# A string of a credential's length; a sensitive word must stand shortly before it, or before the
+# string that it continues after a dot or a line break, which may be escaped.
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+JOINT = re.compile(r"\.|[ \t]*(?:\r\n?|\n)[ \t]*|\\(?:r\\)?(?=n)")
 SENSITIVE = re.compile(r"key|pass|pwd|secret|token|auth|bearer|credential|private|signature",
                        re.IGNORECASE | re.ASCII)
 BEFORE, AROUND = 48, 256  # characters searched for a sensitive word, and compressed as context
 NOVEL = 0.7  # least compressed bytes for each byte of a reported string
+NOVEL_BESIDE = 0.64  # the same for a part that adjoins one with NOVEL: random lines vary by so much
 KINDS = ("assign", "access", "hex", "novel")
 IDENTIFIERS = b"""
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 0000000000000000 xxxxxxxxxxxxxxxx
@@ -62,15 +65,28 @@ class Novelty:
 
 
 def novel_spans(text: str, known: list[tuple[int, int, int]], novelty: Novelty) -> list[tuple[int, int, int]]:
-    """Spans of further strings, in a sensitive context, that compress badly behind their context."""
-    spans = []
+    """Spans of further strings, in a sensitive context, that compress badly behind their context.
+
+    The lines of a key and the parts of a token share the sensitive context of the first one.
+    """
+    parts, joined = [], -1  # joined: where a string continues a sensitive one
     for m in LONG.finditer(text):
         start, end = m.span()
-        if (SENSITIVE.search(text, max(0, start - BEFORE), start)
-                and not any(s < end and start < e for s, _, e in known)):
+        if start != joined and not SENSITIVE.search(text, max(0, start - BEFORE), start):
+            continue
+        share = 0.0
+        if not any(s < end and start < e for s, _, e in known):
             context = text[max(0, start - AROUND):start] + text[end:end + AROUND]
-            if novelty(context, m[0]) >= NOVEL * len(m[0]):
-                spans.append((start, 3, end))
+            share = novelty(context, m[0]) / len(m[0])
+        parts.append((start, end, share, start == joined))
+        joint = JOINT.match(text, end)
+        joined = joint.end() if joint else -1
+    spans = []
+    for i, (start, end, share, continues) in enumerate(parts):
+        beside = [parts[i - 1][2]] if continues else []
+        beside += [x[2] for x in parts[i + 1:i + 2] if x[3]]
+        if share >= (NOVEL_BESIDE if max(beside, default=0) >= NOVEL else NOVEL):
+            spans.append((start, 3, end))
     return spans
 
 
