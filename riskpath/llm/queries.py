@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpath.llm import (decontaminate, hilbert, jaccard_join, packing, quality, repeated_windows, secrets,
-                          suffix_dedup, suffix_tree, va_search)
+                          simhash, suffix_dedup, suffix_tree, va_search)
 from riskpath.llm.common import in_fold, written
 
 
@@ -91,3 +91,9 @@ def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and its group of texts with close ones."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", simhash.as_hex(F.col("fingerprint")))
