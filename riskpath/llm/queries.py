@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpath.llm import (decontaminate, hilbert, jaccard_join, packing, quality, repeated_windows, secrets,
@@ -27,7 +27,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suffix_tree_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document, by a suffix tree learned from six sevenths of them."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", in_fold(F.col("doc_id"), 7, 2))
-    return suffix_tree.score_texts(docs)
+    return suffix_tree.score_texts(docs).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens",
+                                                "base_score", "score")
 
 
 def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,12 +46,16 @@ def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and places of the secrets in every document."""
     found = secrets.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
-    of = {name: F.filter("secrets", lambda s, k=k: s["kind"] == k) for k, name in enumerate(secrets.KINDS)}
+
+    def number(kind: str) -> Column:
+        of_kind = F.filter("secrets", lambda s: s["kind"] == secrets.KINDS.index(kind))
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
     base = F.filter("secrets", lambda s: s["kind"] < 3)
     return found.select(
-        "doc_id", *[F.size(of[k]).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        "doc_id", *map(number, ("assign", "access", "hex")),
         F.sha2(secrets.span_list(base).cast("binary"), 256).alias("base_sha256"),
-        secrets.span_list(F.col("secrets")).alias("spans"), F.size(of["novel"]).cast("long").alias("n_novel"))
+        secrets.span_list(F.col("secrets")).alias("spans"), number("novel"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
