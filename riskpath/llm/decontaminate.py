@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskpath.functions.joins import rows_within
 from riskpath.llm.common import lower_ascii, written
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -79,15 +80,23 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     marked = windows.select(F.explode(F.flatten(F.array(empty, *[
         F.when(F.col("length") == n, marks(F.col("window"), [n])).otherwise(empty) for n in lengths
     ]))).alias("m")).select("m.*").distinct()
-    prints = texts.select("text_key", F.explode(_let(
-        words_of(F.col("text")), lambda words: marks(words, lengths))).alias("m")).select("text_key", "m.*")
-    hits = written(prints.join(marked, ["length", "mark"]).groupBy("text_key", "length")
-                   .agg(F.collect_set("mark").alias("marks")), "fingerprint-hits")
-
-    # The words of each text with a hit, once for equal texts.
-    held = (texts.join(hits.select("text_key").distinct(), "text_key", "left_semi")
-            .groupBy("text_key").agg(F.first("text").alias("text"))
-            .select("text_key", words_of(F.col("text")).alias("words")))
+    marked = written(marked, "benchmark-marks")
+    fits = marked.count() <= rows_within(marked.schema)
+    if fits:  # the join leaves texts in place, so those with a hit can bring their words along
+        marked = F.broadcast(marked)
+        prints = (texts.select("text_key", words_of(F.col("text")).alias("words"))
+                  .select("text_key", "words", F.explode(marks(F.col("words"), lengths)).alias("m")))
+    else:
+        prints = texts.select("text_key", F.lit(None).cast("array<string>").alias("words"), F.explode(_let(
+            words_of(F.col("text")), lambda words: marks(words, lengths))).alias("m"))
+    hits = written(prints.select("text_key", "words", "m.*").join(marked, ["length", "mark"])
+                   .groupBy("text_key", "length").agg(F.collect_set("mark").alias("marks"), F.first("words").alias("words")),
+                   "fingerprint-hits")
+    if not fits:  # the words of each text with a hit, once for equal texts
+        held = (texts.join(hits.select("text_key").distinct(), "text_key", "left_semi")
+                .groupBy("text_key").agg(F.first("text").alias("text"))
+                .select("text_key", words_of(F.col("text")).alias("words")))
+        hits = hits.drop("words").join(held, "text_key")
 
     def around(words: Column, found: Column, size: int) -> Column:
         """Starts of the windows of ``size`` words around the k-grams whose hash was found."""
@@ -100,7 +109,7 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     starts = F.lit(None).cast("array<int>")
     for n in lengths:
         starts = F.when(F.col("length") == n, around(F.col("words"), F.col("marks"), n)).otherwise(starts)
-    tried = held.join(hits, "text_key").select(
+    tried = hits.select(
         "text_key", "length", F.explode(F.transform(starts, lambda i: F.struct(
             i.alias("start"), F.slice("words", i + 1, F.col("length")).alias("window")))).alias("w")
     ).select("text_key", "length", "w.*")
