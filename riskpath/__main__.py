@@ -5,7 +5,8 @@
 
 ``--output`` writes the job's result as Parquet (replacing PATH); without it the first rows are
 printed. ``--checkpoint-dir`` is for local runs; on a cluster the session's
-``spark.checkpoint.dir`` is used.
+``spark.checkpoint.dir`` is used. ``--bundle`` names the folder of a stored model: a new one for
+``store_model_bundle``, an existing one for ``score_with_bundle``.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from riskpath.plans import activity, dormant, features, forecasting, modeling, profiling, quality, streams
+from riskpath.plans import activity, bundle, dormant, features, forecasting, modeling, profiling, quality, streams
 
-MODULES = [activity, features, modeling, forecasting, profiling, quality, dormant, streams]
+MODULES = [activity, features, modeling, bundle, forecasting, profiling, quality, dormant, streams]
 
 
 def jobs() -> dict:
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--output")
+    parser.add_argument("--bundle")
     parser.add_argument("--checkpoint-dir")
     parser.add_argument("--cores", type=int, default=8)
     args = parser.parse_args(argv)
@@ -49,10 +51,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables_dir:
         parser.error("unknown job or missing tables_dir (see 'list')")
+    options = {}
+    if "bundle" in inspect.signature(available[args.job]).parameters:
+        if not args.bundle:
+            parser.error(f"{args.job} needs --bundle")
+        options["bundle"] = args.bundle
     from riskpath.session import local_session
 
     spark = local_session(cores=args.cores, checkpoint_dir=args.checkpoint_dir)
-    result = available[args.job](spark, args.tables_dir)
+    result = available[args.job](spark, args.tables_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

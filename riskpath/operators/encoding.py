@@ -172,9 +172,11 @@ def scale_features(df: DataFrame, bounds: dict[str, tuple[float | None, float |
 
 
 def impute_mean_then_zero(df: DataFrame, mean_column: str = "average_score",
-                          columns: list[str] = NUMERIC_FEATURES) -> DataFrame:
-    """Fill ``mean_column`` with its table-wide mean, then every other NULL feature with 0."""
-    mean = df.agg(F.avg(mean_column)).first()[0]
+                          columns: list[str] = NUMERIC_FEATURES, mean: float | None = None) -> DataFrame:
+    """Fill ``mean_column`` with ``mean``, by default its table-wide mean, then every other NULL
+    feature with 0."""
+    if mean is None:
+        mean = df.agg(F.avg(mean_column)).first()[0]
     def fill(c: str) -> float:
         return mean if c == mean_column and mean is not None else 0.0
     return df.select(*[
@@ -187,27 +189,31 @@ HORIZON_STATIC = ["module_presentation_length", "studied_credits", "num_of_prev_
 HORIZON_COLUMNS = [*ENROLMENT, *HORIZON_STATIC, *SLOT_COLUMNS, *MONTH_COLUMNS]
 
 
-def cut_horizons(df: DataFrame, variant: str, horizons: int = FEATURE_MONTHS) -> DataFrame:
+def cut_horizons(df: DataFrame, variant: str, horizons: int = FEATURE_MONTHS,
+                 keep: list[str] = ()) -> DataFrame:
     """The "first k months" views of a feature table, k = 1..``horizons``, in long form.
 
+    Further columns of ``df`` that ``keep`` names come along unchanged.
+
     Slots and months above k are NULL; ``sum_clicks`` and ``average_score`` are dropped. The
     horizon comes from ``explode(sequence(...))`` on each row, so no join is involved.
     """
     h = F.col("horizon")
-    def keep(i: int, c: str) -> Column:
+    def until(i: int, c: str) -> Column:
         return F.when(F.lit(i) <= h, F.col(c).cast("double")).alias(c)
     return df.select(
         F.lit(variant).alias("variant"),
         F.explode(F.sequence(F.lit(1), F.lit(horizons))).alias("horizon"),
-        *ENROLMENT, *HORIZON_STATIC, *SLOT_COLUMNS, *MONTH_COLUMNS, "indicators",
+        *ENROLMENT, *HORIZON_STATIC, *SLOT_COLUMNS, *MONTH_COLUMNS, "indicators", *keep,
     ).select(
         "variant",
         F.col("horizon").cast("int").alias("horizon"),
         *ENROLMENT,
         *[F.col(c).cast("double").alias(c) for c in HORIZON_STATIC],
-        *[keep(i, c) for i, c in enumerate(SLOT_COLUMNS, start=1)],
-        *[keep(i, c) for i, c in enumerate(MONTH_COLUMNS, start=1)],
+        *[until(i, c) for i, c in enumerate(SLOT_COLUMNS, start=1)],
+        *[until(i, c) for i, c in enumerate(MONTH_COLUMNS, start=1)],
         "indicators",
+        *keep,
     )
 
 
@@ -244,12 +250,13 @@ def label_from_indicators(indicators: Column) -> Column:
 ORDINAL_COLUMNS = ["gender", "highest_education", "imd_band", "age_band", "disability"]
 
 
-def training_features(horizon_rows: DataFrame, vocab: dict[str, list[str]]) -> DataFrame:
+def training_features(horizon_rows: DataFrame, vocab: dict[str, list[str]], keep: list[str] = ()) -> DataFrame:
     """Turn raw horizon rows into training rows (without the split).
 
     ``average_score`` and ``vle_click_average`` are row means over the horizon's slots and
     months; a missing slot within the horizon takes the row's ``average_score``; five
-    demographics become ordinal codes; region stays as indicators; the label is pass/fail.
+    demographics become ordinal codes; region stays as indicators; the label is pass/fail. Further
+    columns that ``keep`` names come along unchanged.
     """
     avg = row_mean(SLOT_COLUMNS)
     with_means = horizon_rows.withColumn("average_score", avg).withColumn(
@@ -272,6 +279,7 @@ def training_features(horizon_rows: DataFrame, vocab: dict[str, list[str]]) -> D
         ],
         F.map_filter(ind, lambda k, v: k.startswith(region_prefix)).alias("region_indicators"),
         label_from_indicators(ind).alias("label"),
+        *keep,
     )
 
 
