@@ -117,6 +117,12 @@ def flat_indicator_exprs(vocab: dict[str, list[str]], columns: list[str] = CATEG
     ]
 
 
+def flat_from_map(vocab: dict[str, list[str]], columns: list[str] = CATEGORICAL_COLUMNS) -> list[Column]:
+    """One column per indicator of the map ``indicators``."""
+    return [F.col("indicators").getItem(indicator_name(c, cat)).alias(flat)
+            for c, cat, flat in flat_indicator_names(vocab, columns)]
+
+
 def map_from_flat(vocab: dict[str, list[str]], columns: list[str] = CATEGORICAL_COLUMNS) -> Column:
     """Rebuild the indicator map from a flat table's indicator columns."""
     kv: list[Column] = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskpath.operators import encoding as enc
 from riskpath.operators import enrolments as enr
@@ -11,6 +12,7 @@ from riskpath.operators.sampling import balanced_class_weights, stratified_split
 from riskpath.operators.submissions import SLOT_COLUMNS
 from riskpath.operators.clicks import MONTH_COLUMNS
 from riskpath.plans.pipeline import FeaturePipeline
+from riskpath.sources.csv import read_csv, write_csv
 from riskpath.sources.tables import ENROLMENT
 
 TRAINING_COLUMNS = [
@@ -103,6 +105,23 @@ def cut_horizon_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.horizons.select(*HORIZON_OUTPUT)
 
 
+def cut_horizon_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The "first k months" views as fourteen header CSV data sets, one flat column per indicator.
+
+    They replace those in the folder ``output`` (by default one of the job's own), named
+    ``variant=<raw or scaled>/horizon=<k>``, and are returned as read back from there.
+    """
+    pipeline = FeaturePipeline(spark, tables_dir, "cut_horizon_files")
+    pipeline.prepared
+    vocabulary, parts = pipeline.vocabulary, ["variant", "horizon"]
+    flat = pipeline.horizons.select(*parts, *enc.HORIZON_COLUMNS, *enc.flat_from_map(vocabulary))
+    path = output or pipeline.ws.path("csv")
+    write_csv(flat, path, parts)
+    columns = T.StructType([f for f in flat.schema.fields if f.name not in parts])
+    return read_csv(spark, path, columns, parts).select(
+        *parts, *enc.HORIZON_COLUMNS, enc.map_from_flat(vocabulary).alias("indicators"))
+
+
 def build_training_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-horizon training rows with row means, imputed slots, ordinals, label and split."""
     training = FeaturePipeline(spark, tables_dir, "build_training_tables").training()

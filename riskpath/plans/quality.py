@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpath.functions.scores import parse_score
 from riskpath.operators import cleaning
 from riskpath.operators.quality import quarantine, rule_counts
-from riskpath.sources.tables import TABLE_NAMES, load_tables
+from riskpath.sources.csv import bad_records, cell_report, read_csv
+from riskpath.sources.tables import SCHEMAS, TABLE_NAMES, load_tables, table_path
 from riskpath.sources.workspace import Workspace
 
 
@@ -31,6 +34,24 @@ def ingest_raw_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint")
 
 
+def csv_reading_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read CSV extracts with declared types and report, per table and column, the cells that were
+    filled, null, of a wrong type or missing.
+
+    Writes the typed tables (``typed/<table>``), which keep every record, and the records with a bad cell
+    as text (``quarantine``, partitioned by table).
+    """
+    ws = Workspace(spark, tables_dir, "csv_reading_report")
+    reports, bad = [], []
+    for name in TABLE_NAMES:
+        path, table = table_path(tables_dir, name, "csv"), F.lit(name).alias("table_name")
+        ws.write(read_csv(spark, path, SCHEMAS[name]), f"typed/{name}")
+        reports.append(cell_report(spark, path, SCHEMAS[name]).select(table, "*"))
+        bad.append(bad_records(spark, path, SCHEMAS[name]).select(table, "*"))
+    ws.write(reduce(DataFrame.unionByName, bad), "quarantine", partition_by=["table_name"])
+    return ws.write(reduce(DataFrame.unionByName, reports), "report")
+
+
 def validate_raw_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the extracts against referential and format rules, write the failing rows to a
     quarantine table (partitioned by table and rule) and report failing rows per rule."""

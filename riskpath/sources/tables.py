@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riskpath.sources.csv import read_csv
+from riskpath.sources.workspace import path_exists
+
 # Enrolment key and course-presentation key.
 ENROLMENT = ["code_module", "code_presentation", "id_student"]
 PRESENTATION = ["code_module", "code_presentation"]
@@ -86,13 +89,16 @@ TABLE_NAMES = list(SCHEMAS)
 DIMENSION_TABLES = ("courses", "vle", "assessments")
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return os.path.join(tables_dir, f"{name}.parquet")
+def table_path(tables_dir: str, name: str, form: str = "parquet") -> str:
+    return os.path.join(tables_dir, f"{name}.{form}")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one extract with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one extract with its declared schema: ``<name>.parquet``, or ``<name>.csv`` if there is only that."""
+    path, text = table_path(tables_dir, name), table_path(tables_dir, name, "csv")
+    if not path_exists(spark, path) and path_exists(spark, text):
+        return read_csv(spark, text, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -115,40 +121,7 @@ def load_tables(spark: SparkSession, tables_dir: str) -> RawTables:
     return RawTables(**{name: read_table(spark, tables_dir, name) for name in TABLE_NAMES})
 
 
-# Text that means "missing" in exported CSV extracts (pandas writes NaN as an empty field).
-CSV_MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
-
-
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one extract from header CSV with its declared schema.
-
-    Every field is read as text, missing tokens become NULL, and each column is converted to its
-    declared type (an unreadable number becomes NULL rather than failing the job). Text columns
-    keep their exact spelling, and the raw score text is kept as it is. A leading unnamed index column, as written by pandas, is dropped.
-    """
-    from pyspark.sql import functions as F
-
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    first = raw.columns[0] if raw.columns else None
-    if first is not None and (first == "" or first.startswith("_c") or first == "Unnamed: 0"):
-        raw = raw.drop(first)
-    out = []
-    for field in SCHEMAS[name].fields:
-        text = F.col(f"`{field.name}`")
-        if field.name == "score":
-            out.append(text.alias(field.name))
-            continue
-        if isinstance(field.dataType, T.StringType):
-            # Text keeps its exact spelling: case and spaces distinguish categories.
-            out.append(F.when(~text.isin(*CSV_MISSING_TOKENS), text).alias(field.name))
-        else:
-            cleaned = F.when(~F.trim(text).isin(*CSV_MISSING_TOKENS), F.trim(text))
-            out.append(cleaned.try_cast(field.dataType).alias(field.name))
-    return raw.select(*out)
-
-
 def load_csv_tables(spark: SparkSession, csv_dir: str) -> RawTables:
-    """The seven extracts from ``<csv_dir>/<table>.csv`` (files or folders of part files)."""
-    return RawTables(**{
-        name: read_csv_table(spark, os.path.join(csv_dir, f"{name}.csv"), name) for name in TABLE_NAMES
-    })
+    """The seven extracts from ``<csv_dir>/<table>.csv`` (files or folders of files), even where the
+    folder has Parquet files as well."""
+    return RawTables(**{name: read_csv(spark, table_path(csv_dir, name, "csv"), SCHEMAS[name]) for name in TABLE_NAMES})
