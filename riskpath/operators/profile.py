@@ -3,10 +3,8 @@
 Columns are profiled in long form, ``(table_name, column_name, value)``, so one aggregation covers
 every column of every table.
 
-Exact quantiles (linear interpolation at position ``q * (n - 1)``) must not pull a whole column
-into one task. Values are first reduced to distinct (value, count) pairs, placed into buckets
-bounded by approximate quantiles, and only the few buckets that hold a target rank are ranked,
-each within its own task. A value repeated a third of the table is one (value, count) pair.
+Exact quantiles (linear interpolation at position ``q * (n - 1)``) are selected by rank, so that no
+column is sorted or shuffled.
 """
 
 from __future__ import annotations
@@ -15,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpath.functions.joins import materialized_broadcast
+from riskpath.operators.selection import values_at_ranks
 
 QUANTILES = (0.25, 0.5, 0.75)
-QUANTILE_BUCKETS = 128
 
 
 def to_long(df: DataFrame, table_name: str, columns: list[str] | None = None,
@@ -44,54 +42,24 @@ def moments(long: DataFrame, group_cols: list[str]) -> DataFrame:
     )
 
 
-def exact_quantiles(long: DataFrame, group_cols: list[str], probs=QUANTILES,
-                    buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+def exact_quantiles(long: DataFrame, group_cols: list[str], probs=QUANTILES) -> DataFrame:
     """Exact linearly interpolated quantiles per group, one column ``p{100q}`` per probability."""
-    g = list(group_cols)
-    values = long.where(F.col("value").isNotNull())
-    vc = values.groupBy(*g, "value").agg(F.count(F.lit(1)).alias("c"))
-    fracs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    stats = values.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", fracs, 20 * buckets).alias("bounds"),
-    )
-    stats = materialized_broadcast(stats)
-    vcb = vc.join(stats.select(*g, "bounds"), g, "inner").withColumn(
-        "bucket", F.size(F.filter("bounds", lambda b: b < F.col("value")))
-    ).drop("bounds")
-    per_bucket = vcb.groupBy(*g, "bucket").agg(F.sum("c").alias("bc"))
-    per_bucket = per_bucket.withColumn(
-        "start", F.sum("bc").over(Window.partitionBy(*g).orderBy("bucket")) - F.col("bc")
-    )
-    targets = stats.select(
-        *g, "n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(probs)])).alias("t"),
-    ).select(*g, "n", "t.qi", (F.col("t.q") * (F.col("n") - 1)).alias("pos"))
-    targets = targets.select(
-        *g, "qi", (F.col("pos") - F.floor("pos")).alias("frac"),
-        F.explode(F.array(
-            F.struct(F.lit("lo").alias("side"), (F.floor("pos") + 1).cast("bigint").alias("r")),
-            F.struct(F.lit("hi").alias("side"), F.least(F.floor("pos") + 2, F.col("n")).cast("bigint").alias("r")),
-        )).alias("s"),
-    ).select(*g, "qi", "frac", "s.side", "s.r")
-    located = targets.join(materialized_broadcast(per_bucket), g, "inner").where(
-        (F.col("r") > F.col("start")) & (F.col("r") <= F.col("start") + F.col("bc"))
-    ).select(*g, "qi", "frac", "side", "r", "bucket", "start")
-    located = materialized_broadcast(located)
-    ranked = vcb.join(located.select(*g, "bucket", "start").distinct(), [*g, "bucket"], "inner").withColumn(
-        "end", F.col("start") + F.sum("c").over(Window.partitionBy(*g, "bucket").orderBy("value"))
-    )
-    picked = ranked.join(
-        located.drop("start"), [*g, "bucket"], "inner"
-    ).where((F.col("r") > F.col("end") - F.col("c")) & (F.col("r") <= F.col("end")))
-    both = picked.groupBy(*g, "qi", "frac").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("v_hi"),
-    ).select(*g, "qi", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("v"))
-    return both.groupBy(*g).agg(*[
-        F.max(F.when(F.col("qi") == i, F.col("v"))).alias(f"p{int(round(q * 100))}")
-        for i, q in enumerate(probs)
-    ])
+    def places(n: Column) -> list[tuple[Column, Column]]:
+        """The rank at or before each quantile, and how far the quantile lies beyond it."""
+        exact = [F.lit(float(q)) * (n - 1) for q in probs]
+        return [(F.floor(x).cast("bigint") + 1, x - F.floor(x)) for x in exact]
+
+    found = values_at_ranks(long, group_cols, lambda n: F.array(
+        *[r for rank, _ in places(n) for r in (rank, F.least(rank + 1, n))]))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when(F.col("rank") == rank, F.col("value")))
+
+    n = F.col("n")
+    return found.groupBy(*group_cols, "n").agg(*[
+        (at(rank) + F.max(part) * (at(F.least(rank + 1, n)) - at(rank))).alias(f"p{int(round(q * 100))}")
+        for q, (rank, part) in zip(probs, places(n))
+    ]).drop("n")
 
 
 def numeric_summary(long: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -1,21 +1,20 @@
 """Exact, repeatable stratified hold-out split and balanced class weights.
 
-Each row gets a seeded 64-bit hash of its key. Within a stratum, rows are ordered by
-``(bucket, hash, key)`` and the first ``floor((p * n + 50) / 100)`` become test rows. Instead of
-one window per stratum (a single task per class), rows are counted per (stratum, hash bucket);
-the small count table gives each bucket's offset, and rows are ranked only within their bucket.
+Each row gets a seeded 64-bit hash of its key. Within a stratum of n rows, the ``floor((p * n + 50) / 100)``
+smallest hashes become test rows. The hash at that rank is selected once, so the split is a comparison
+with it: rows are neither sorted nor shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpath.functions.joins import materialized_broadcast
+from riskpath.operators.selection import values_at_ranks
 
 DEFAULT_TEST_PERCENT = 10
 DEFAULT_SEED = 32
-HASH_BUCKETS = 1024
 
 
 def test_quota(n: F.Column, test_percent: int) -> F.Column:
@@ -23,13 +22,34 @@ def test_quota(n: F.Column, test_percent: int) -> F.Column:
     return F.floor((F.lit(test_percent) * n + F.lit(50)) / F.lit(100)).cast("bigint")
 
 
+def _key_hash(key_cols: list[str], seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
+
+
+def split_cutoffs(df: DataFrame, key_cols: list[str], strata_cols: list[str],
+                  test_percent: int = DEFAULT_TEST_PERCENT, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The largest hash of a test row in each stratum: strata and ``cutoff``. ``key_cols`` identify a row."""
+    hashes = df.select(*strata_cols, _key_hash(key_cols, seed).alias("value"))
+    found = values_at_ranks(hashes, strata_cols, lambda n: F.array(test_quota(n, test_percent)))
+    return found.select(*strata_cols, F.col("value").alias("cutoff"))
+
+
+def with_split(df: DataFrame, cutoffs: DataFrame, key_cols: list[str], seed: int = DEFAULT_SEED,
+               split_col: str = "split") -> DataFrame:
+    """Add ``split`` ('train' or 'test') by the cut-off of each row's stratum. Rows of a stratum without
+    one are training rows."""
+    strata = [c for c in cutoffs.columns if c != "cutoff"]
+    test = F.coalesce(_key_hash(key_cols, seed) <= F.col("cutoff"), F.lit(False))
+    return df.join(materialized_broadcast(cutoffs), strata, "left").withColumn(
+        split_col, F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop("cutoff")
+
+
 def stratified_split(
     df: DataFrame,
     key_cols: list[str],
     strata_cols: list[str],
     test_percent: int = DEFAULT_TEST_PERCENT,
     seed: int = DEFAULT_SEED,
-    buckets: int = HASH_BUCKETS,
     split_col: str = "split",
 ) -> DataFrame:
     """Add ``split`` ('train' or 'test') with exact per-stratum test counts.
@@ -37,24 +57,8 @@ def stratified_split(
     The same rows, seed and percentage always give the same split, and the choice of a row does
     not depend on partitioning.
     """
-    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])).withColumn(
-        "_b", F.pmod(F.col("_h"), F.lit(buckets)).cast("int")
-    )
-    counts = hashed.groupBy(*strata_cols, "_b").agg(F.count(F.lit(1)).alias("_nb"))
-    per_stratum = Window.partitionBy(*strata_cols)
-    offsets = counts.select(
-        *strata_cols,
-        "_b",
-        (F.sum("_nb").over(per_stratum.orderBy("_b")) - F.col("_nb")).alias("_offset"),
-        test_quota(F.sum("_nb").over(per_stratum), test_percent).alias("_quota"),
-    )
-    in_bucket = Window.partitionBy(*strata_cols, "_b").orderBy("_h", *key_cols)
-    ranked = hashed.join(materialized_broadcast(offsets), [*strata_cols, "_b"], "inner").withColumn(
-        "_rank", F.col("_offset") + F.row_number().over(in_bucket)
-    )
-    return ranked.withColumn(
-        split_col, F.when(F.col("_rank") <= F.col("_quota"), F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_h", "_b", "_offset", "_quota", "_rank")
+    cutoffs = split_cutoffs(df, key_cols, strata_cols, test_percent, seed)
+    return with_split(df, cutoffs, key_cols, seed, split_col)
 
 
 def balanced_class_weights(

@@ -28,7 +28,7 @@ from riskpath.operators import clicks as click_ops
 from riskpath.operators import encoding as enc
 from riskpath.operators import enrolments as enr
 from riskpath.operators import submissions as sub_ops
-from riskpath.operators.sampling import DEFAULT_SEED, DEFAULT_TEST_PERCENT, stratified_split
+from riskpath.operators.sampling import DEFAULT_SEED, DEFAULT_TEST_PERCENT, split_cutoffs, with_split
 from riskpath.sources.tables import ENROLMENT, RawTables, load_tables
 from riskpath.sources.workspace import Workspace
 
@@ -147,7 +147,9 @@ class FeaturePipeline:
         if name not in self.__dict__:
             raw = self.horizons.where(F.col("variant") == "raw").drop("variant")
             rows = enc.training_features(raw, self.vocabulary)
-            split = stratified_split(rows, ENROLMENT, ["horizon", "label"], test_percent, seed)
+            # Every horizon has the same enrolments, so one of them decides the split.
+            cutoffs = split_cutoffs(rows.where(F.col("horizon") == 1), ENROLMENT, ["label"], test_percent, seed)
+            split = with_split(rows, cutoffs, ENROLMENT, seed)
             self.__dict__[name] = self.ws.publish(split, name, partition_by=["horizon"])
         return self.__dict__[name]
 

@@ -17,6 +17,8 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+STAGE_CODE = ("functions", "operators", "plans", "sources")
+
 _fallback_lock = threading.Lock()
 _fallback_root: str | None = None
 
@@ -76,11 +78,11 @@ def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
 
 @lru_cache(maxsize=1)
 def code_version() -> str:
-    """A short hash of the library's source, so stored stages never outlive the code that made
-    them."""
+    """A short hash of the source of the jobs that store stages, so that these never outlive the code
+    that made them."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
+    for folder, _, files in sorted(x for part in STAGE_CODE for x in os.walk(os.path.join(root, part))):
         for name in sorted(files):
             if name.endswith(".py"):
                 path = os.path.join(folder, name)
