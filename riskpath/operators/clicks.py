@@ -152,7 +152,7 @@ def approx_distinct_students(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
         "id_site",
         "activity_type",
         "rows",
-        F.coalesce("exact_students", "approx_students").cast("bigint").alias("students"),
+        F.least(F.coalesce("exact_students", "approx_students"), "rows").cast("bigint").alias("students"),
     )
 
 

@@ -13,11 +13,12 @@ has no row weights, so classes are balanced by replicating the rows of smaller c
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpath.functions.joins import materialized_broadcast
+from riskpath.functions.joins import materialized_broadcast, sized_broadcast
 
 SCORE_DIGITS = 9
 
@@ -46,25 +47,41 @@ def to_long_features(df: DataFrame, id_cols: list[str], features: list[tuple[str
     return df.select(*id_cols, pairs.alias("p")).select(*id_cols, "p.feature", "p.value")
 
 
+def count_outcomes(long: DataFrame, target: str = "final_result", split_col: str = "split") -> DataFrame:
+    """What naive Bayes learns from rows: ``target``, ``feature``, ``value`` and ``n``, the number of
+    'train' rows. Values of other rows are listed too, so that smoothing knows them.
+
+    ``long`` holds one row per (row, feature): the id columns, ``target``, ``split_col``, ``feature``
+    and ``value``. Counts of further rows can be added with ``add_counts``.
+    """
+    return long.groupBy(target, "feature", "value").agg(F.count_if(F.col(split_col) == "train").alias("n"))
+
+
+def add_counts(counts: DataFrame, more: DataFrame) -> DataFrame:
+    """The counts of two sets of rows together: the same as counting all of them at once."""
+    return counts.unionByName(more).groupBy([c for c in counts.columns if c != "n"]).agg(F.sum("n").alias("n"))
+
+
 def naive_bayes(long: DataFrame, id_cols: list[str], target: str = "final_result",
                 split_col: str = "split", alpha: float = 1.0) -> DataFrame:
-    """Fit categorical naive Bayes on the 'train' rows and predict every 'test' row.
+    """Count the 'train' rows of ``long`` and predict every 'test' row."""
+    counts = count_outcomes(long, target, split_col)
+    return predict_outcomes(counts, long.where(F.col(split_col) == "test"), id_cols, target, alpha)
 
-    ``long`` holds one row per (row, feature): ``id_cols``, ``target``, ``split_col``,
-    ``feature``, ``value``. Returns ``id_cols``, ``target`` and ``predicted_class``; ties go to
-    the smallest class name.
+
+def predict_outcomes(counts: DataFrame, rows: DataFrame, id_cols: list[str], target: str = "final_result",
+                     alpha: float = 1.0) -> DataFrame:
+    """Predict ``rows`` (one row per feature, as for ``count_outcomes``) from stored ``counts``.
+
+    Returns ``id_cols``, ``target`` and ``predicted_class``; ties go to the smallest class name.
     """
-    train = long.where(F.col(split_col) == "train")
-    n_features = long.select("feature").distinct().count()
-    rows_per_class = train.groupBy(target).agg((F.count(F.lit(1)) / F.lit(n_features)).alias("n_c"))
-    class_rows = rows_per_class.orderBy(target).collect()
-    classes = [r[target] for r in class_rows]
-    n_c = {r[target]: float(r["n_c"]) for r in class_rows}
-    total = sum(n_c.values())
-    domain = long.where(F.col("value").isNotNull()).groupBy("feature").agg(
-        F.countDistinct("value").alias("v_f")
-    )
-    v_f = {r["feature"]: int(r["v_f"]) for r in domain.collect()}
+    counts = materialized_broadcast(counts)
+    features = counts.groupBy("feature").agg(F.countDistinct("value").alias("v_f"))
+    v_f = {r["feature"]: int(r["v_f"]) for r in features.collect()}
+    # Each row counts once for each feature.
+    class_rows = counts.groupBy(target).agg((F.sum("n") / F.lit(len(v_f))).alias("n_c")).where("n_c > 0")
+    n_c = {r[target]: float(r["n_c"]) for r in class_rows.orderBy(target).collect()}
+    classes, total = list(n_c), sum(n_c.values())
     # Base score: the prior plus every feature at its unseen-value probability.
     base = {
         c: F.lit(float(
@@ -73,22 +90,18 @@ def naive_bayes(long: DataFrame, id_cols: list[str], target: str = "final_result
         ))
         for c in classes
     }
-    counts = train.where(F.col("value").isNotNull()).groupBy(target, "feature", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
     nc_col = F.lit(0.0)
     for c in classes:
         nc_col = F.when(F.col(target) == c, F.lit(n_c[c])).otherwise(nc_col)
     vf_col = F.lit(0.0)
     for f, v in v_f.items():
         vf_col = F.when(F.col("feature") == f, F.lit(float(v))).otherwise(vf_col)
-    adjust = counts.select(
+    adjust = counts.where("n > 0 and value is not null").select(
         F.col(target).alias("_class"), "feature", "value",
         (F.log((F.col("n") + F.lit(alpha)) / (nc_col + F.lit(alpha) * vf_col))
          - F.log(F.lit(alpha) / (nc_col + F.lit(alpha) * vf_col))).alias("delta"),
     )
-    test = long.where(F.col(split_col) == "test")
-    matched = test.join(materialized_broadcast(adjust), ["feature", "value"], "left")
+    matched = rows.join(sized_broadcast(adjust), ["feature", "value"], "left")
     per_row = matched.groupBy(*id_cols, target).agg(*[
         F.sum(F.when(F.col("_class") == c, F.col("delta"))).alias(f"_adj{i}") for i, c in enumerate(classes)
     ])
@@ -113,7 +126,12 @@ def balanced_replicas(df: DataFrame, target: str) -> DataFrame:
 
 
 def fit_mlp(train: DataFrame, feature_cols: list[str], label_col: str, n_classes: int,
-            hidden: int = 128, max_iter: int = 200, seed: int = 32):
+            hidden: int = 128, max_iter: int = 200, seed: int = 32, restarts: int = 3):
+    """Fit a network with one hidden layer.
+
+    The solver can give up while the loss still falls. It is then started again from the weights
+    that it reached, up to ``restarts`` times, and a warning tells if it never settled.
+    """
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.feature import VectorAssembler
 
@@ -122,7 +140,21 @@ def fit_mlp(train: DataFrame, feature_cols: list[str], label_col: str, n_classes
         featuresCol="features", labelCol=label_col, layers=[len(feature_cols), hidden, n_classes],
         maxIter=max_iter, seed=seed, blockSize=128,
     )
-    return mlp.fit(assembled)
+    left = max_iter
+    for _ in range(restarts + 1):
+        model = mlp.setMaxIter(left).fit(assembled)
+        losses = list(model.summary().objectiveHistory)
+        left -= len(losses) - 1
+        if left <= 0 or settled(losses, mlp.getTol()):
+            return model
+        mlp = mlp.setInitialWeights(model.weights)
+    warnings.warn(f"the network's solver gave up at a loss of {losses[-1]:.4g}", stacklevel=2)
+    return model
+
+
+def settled(losses: list[float], tolerance: float) -> bool:
+    """Whether the last step changed the loss by no more than ``tolerance``, or that share of it."""
+    return len(losses) > 1 and abs(losses[-2] - losses[-1]) <= tolerance * max(abs(losses[-1]), 1.0)
 
 
 def load_mlp(path: str):

@@ -30,22 +30,24 @@ def _rows(pipeline: FeaturePipeline, test_percent: int) -> DataFrame:
 
 
 def naive_bayes_predictions(pipeline: FeaturePipeline) -> DataFrame:
-    rows = _rows(pipeline, 10)
+    """The test rows' classes, from the stored counts of the training rows."""
+    rows = pipeline.ws.write(_rows(pipeline, 10), "naive_bayes_rows")
     bounds = enc.collect_bounds(enc.fit_min_max(rows))
     ind = F.col("indicators")
     features = [(c, models.category_from_indicators(ind, c, pipeline.vocabulary.get(c, []))) for c in NB_CATEGORICAL]
     features += [(c, models.equal_width_bin(F.col(c), *bounds[c], NB_BINS)) for c in enc.NUMERIC_FEATURES]
     long = models.to_long_features(rows, [*ENROLMENT, "final_result", "split"], features)
-    return models.naive_bayes(long, ENROLMENT)
+    counts = pipeline.ws.write(models.count_outcomes(long), "naive_bayes_counts")
+    return models.predict_outcomes(counts, long.where(F.col("split") == "test"), ENROLMENT)
 
 
 def naive_bayes_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categorical naive Bayes on demographics and binned features; predict each test row.
 
-    Writes the predictions and the test accuracy and error rate beside them.
+    Stores the counts that it learned, the predictions, and their accuracy and error rate.
     """
     pipeline = FeaturePipeline(spark, tables_dir, "naive_bayes_outcome_model")
-    pred = pipeline.ws.write(naive_bayes_predictions(pipeline), "predictions")
+    pred = pipeline.ws.stored("naive_bayes_predictions", lambda: naive_bayes_predictions(pipeline))
     pipeline.ws.write(models.four_class_scores(pred, "naive_bayes"), "test_scores")
     return pred
 
@@ -77,15 +79,14 @@ def network_predictions(pipeline: FeaturePipeline) -> DataFrame:
 def mlp_outcome_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A one-hidden-layer network predicting the four final results of each test row.
 
-    Stores the fitted network for later scoring.
+    Stores the fitted network for later scoring, and the predictions.
     """
     pipeline = FeaturePipeline(spark, tables_dir, "mlp_outcome_classifier")
-    return pipeline.ws.write(network_predictions(pipeline), "predictions")
+    return pipeline.ws.stored("network_predictions", lambda: network_predictions(pipeline))
 
 
 def four_class_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four-class accuracy, error rate and pass/fail-collapsed accuracy of both models."""
-    pipeline = FeaturePipeline(spark, tables_dir, "four_class_model_scores")
-    nb = models.four_class_scores(naive_bayes_predictions(pipeline), "naive_bayes")
-    net = models.four_class_scores(network_predictions(pipeline), "network")
-    return nb.unionByName(net)
+    """Four-class accuracy, error rate and pass/fail-collapsed accuracy of both models' stored
+    predictions; a model is only fitted if it has none yet."""
+    bayes, network = naive_bayes_outcome_model(spark, tables_dir), mlp_outcome_classifier(spark, tables_dir)
+    return models.four_class_scores(bayes, "naive_bayes").unionByName(models.four_class_scores(network, "network"))

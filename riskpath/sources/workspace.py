@@ -13,6 +13,7 @@ import os
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,6 +137,11 @@ class Workspace:
                 fs.delete(tmp_path, True)
         return self._read(df, final)
 
+    def stored(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The published stage ``name``; ``compute`` only runs if there is none yet."""
+        final = self.stage_path(name)
+        return self.spark.read.parquet(final) if committed(self.spark, final) else self.publish(compute(), name)
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               replace_partitions_only: bool = False) -> DataFrame:
         """Write a stage table and return it read back, cutting the lineage.
