@@ -24,10 +24,22 @@ TOLD = "block long, part long, totals binary"
 Keys = Callable[..., tuple[np.ndarray, np.ndarray]]
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs, after one byte that tells how many."""
+    largest = int(np.abs(numbers).max(initial=0))
+    width = next(n for n in (1, 2, 4, 8) if largest < 1 << (8 * n - 1))
+    return bytes([width]) + numbers.astype(f"<i{width}").tobytes()
+
+
+def unpacked(parts: list[bytes]) -> np.ndarray:
+    """All numbers of ``parts``, each from ``packed``, one after the other."""
+    return np.concatenate([np.empty(0, np.int64), *[np.frombuffer(x, f"<i{x[0]}", offset=1) for x in parts]])
+
+
 def _question(block: int, keys: np.ndarray, counts: np.ndarray, ranges: int, short: bool) -> pa.Table:
     """The distinct keys of a block and their counts, one row for each range of hashes."""
     distinct, place = np.unique(keys, return_inverse=True)
-    sums = np.clip(np.bincount(place, counts, len(distinct)), -2**31, 2**31 - 1).astype(np.int32)
+    sums = np.rint(np.bincount(place, counts, len(distinct))).astype(np.int64)
     low = np.uint64(32)
     parts, first = np.unique((distinct >> low) * np.uint64(ranges) >> low, return_index=True)
     if short:  # the range tells the leading bits, these are the 32 next ones
@@ -36,7 +48,7 @@ def _question(block: int, keys: np.ndarray, counts: np.ndarray, ranges: int, sho
     return pa.table({
         "block": pa.array([block] * len(parts), pa.int64()), "part": parts.astype(np.int64),
         "keys": pa.array([distinct[a:b].tobytes() for a, b in cut], pa.binary()),
-        "counts": pa.array([sums[a:b].tobytes() for a, b in cut], pa.binary())})
+        "counts": pa.array([packed(sums[a:b]) for a, b in cut], pa.binary())})
 
 
 class Corpus:
@@ -76,14 +88,13 @@ class Corpus:
         def add(table: pa.Table) -> pa.Table:
             table = table.sort_by("block")
             keys = np.frombuffer(b"".join(table["keys"].to_pylist()), dtype=kind)
-            counts = np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.int32)
+            counts = unpacked(table["counts"].to_pylist())
             _, first, place = np.unique(keys, return_index=True, return_inverse=True)
-            sums = np.minimum(np.bincount(place, counts), 2**31 - 1).astype(np.int64)[place]
+            sums = np.bincount(place, counts).astype(np.int64)[place]
             sums[first[place] != np.arange(len(keys))] *= -1
-            sums = sums.astype(np.int32)
             ends = np.cumsum([len(x) // kind().nbytes for x in table["keys"].to_pylist()]).tolist()
             return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array(
-                [sums[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary())})
+                [packed(sums[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())})
 
         return asked.groupBy("part").applyInArrow(add, TOLD)
 
@@ -94,5 +105,5 @@ class Corpus:
 
 def totals_of(keys: np.ndarray, told: pa.Table) -> np.ndarray:
     """The totals in ``told``, the answer to a block's ``keys``, for each of these keys."""
-    totals = np.frombuffer(b"".join(told.sort_by("part")["totals"].to_pylist()), dtype=np.int32)
+    totals = unpacked(told.sort_by("part")["totals"].to_pylist())
     return totals[np.unique(keys, return_inverse=True)[1]]

@@ -4,12 +4,14 @@ The tree holds contexts of one or more words before a token. A context is kept i
 and if its next words differ enough from those of its own ending. Each token is predicted in the
 longest context of the tree that precedes it, smoothed by the shorter ones and at last by the word's
 own frequency. Contexts and their counts stay spread over the cluster: each block of documents
-asks only for those that it holds, so the tree may grow with the corpus.
+asks only for those that it holds, so the tree may grow with the corpus. Strings are counted from
+the shortest up, and only where their context is common enough to be kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +19,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpath.llm.common import written
 from riskpath.llm.corpus_counts import Corpus, totals_of
 from riskpath.llm.hashing import BASE, scramble, word_hashes
 
 END = scramble(np.array([1], dtype=np.uint64))  # the token after the last word
 START = scramble(np.array([2], dtype=np.uint64))  # stands before the first word
-UNITS = 16  # gains are added up in whole parts of a nat
-GAINS = 1 << 40  # taken from the range numbers of gains, to tell them from those of counts
+UNITS = 1 << 16  # gains are added up in whole parts of a nat
+LEVEL_BITS = 40  # range numbers of answers keep the length of their strings above these bits
 SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
 
 
+class Events(NamedTuple):
+    """The tokens of a block of texts, and for each length of string what is known at each token."""
+
+    sizes: np.ndarray  # tokens of each text
+    own: np.ndarray  # 1 for tokens to learn from
+    found: list[np.ndarray]  # strings that end with the token
+    seen: list[np.ndarray]  # how often these occur in training
+    counts: list[np.ndarray]  # how often the context before the token does
+    ask: np.ndarray  # where the next longer string has to be counted
+
+
 def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the tokens of all texts, and the number of tokens of each.
 
@@ -78,47 +90,57 @@ def score_texts(docs: DataFrame, depth: int = 2, least: int = 2, least_gain: flo
     # No next word gains more than log(train_tokens), so rarer contexts can't reach least_gain.
     enough = max(least, 1, least_gain / np.log(max(train_tokens, 2)))
 
-    def trained(table: pa.Table, sizes: np.ndarray) -> np.ndarray:
-        return np.repeat(~table["held_out"].to_numpy().astype(bool), sizes)
-
-    def strings(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        tokens, sizes = tokens_of(table["text"].to_pylist())
-        keys = np.concatenate(strings_of(tokens, sizes, depth))
-        return keys, np.tile(trained(table, sizes), depth + 1) & (keys != 0)
+    def told_of(told: pa.Table, level: int) -> pa.Table:
+        return told.filter(pc.equal(pc.shift_right(told["part"], LEVEL_BITS), level))
 
-    def events(table: pa.Table, told: pa.Table) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
-        """Tokens of each text; for each length how often the strings that end with each token occur,
-        the contexts before each token, and how often these occur."""
+    def events(table: pa.Table, told: pa.Table | None, levels: int) -> Events:
+        """What is known of each token once strings of up to ``levels`` tokens are counted."""
         tokens, sizes = tokens_of(table["text"].to_pylist())
-        found = strings_of(tokens, sizes, depth)
-        seen = np.split(np.abs(totals_of(np.concatenate(found), told)).astype(float), depth + 1)
-        texts = seen[0][-1]  # each text has one end, and one start
-        contexts = [previous(x, sizes, 0 if d else START) for d, x in enumerate(found[:-1])]
-        return sizes, seen, contexts, [previous(n, sizes, 0 if d else texts) for d, n in enumerate(seen[:-1])]
+        own = np.repeat(~table["held_out"].to_numpy().astype(bool), sizes).astype(np.int64)
+        found, seen, counts = strings_of(tokens, sizes, min(levels, depth)), [], []
+        ask = np.ones(len(tokens), dtype=bool)
+        for level in range(levels):
+            total = own.copy()
+            total[ask] = np.abs(totals_of(found[level][ask], told_of(told, level)))
+            seen.append(total)
+            # Each text has one end, and one start. If no other text holds the shorter string, none
+            # holds the longer one.
+            counts.append(previous(total, sizes, 0 if level else seen[0][-1]))
+            ask = (counts[level] >= enough) & (total > own)
+        return Events(sizes, own, found, seen, counts[:depth], ask)
+
+    def strings(level: int) -> Callable[..., tuple[np.ndarray, np.ndarray]]:
+        def keys_of(table: pa.Table, told: pa.Table | None = None) -> tuple[np.ndarray, np.ndarray]:
+            known = events(table, told, level)
+            return known.found[level][known.ask], known.own[known.ask]
+        return keys_of
+
+    def contexts(known: Events) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, where the context before a token is common, and these contexts."""
+        for d, n in enumerate(known.counts):
+            at = np.flatnonzero(n >= enough)
+            yield at, previous(known.found[d], known.sizes, 0 if d else START)[at]
 
     def gains(table: pa.Table, told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        sizes, seen, contexts, counts = events(table, told)
-        train, keys, sums = trained(table, sizes), [], []
-        shorter = np.full(len(train), float(train_tokens))
-        for d, (context, n) in enumerate(zip(contexts, counts)):
-            at = n >= enough
-            gain, own = np.zeros(len(train)), at & train
-            gain[own] = np.log(seen[d + 1][own] / n[own] * shorter[own] / seen[d][own])
-            keys.append(context[at])
-            sums.append(gain[at] * UNITS)
+        known = events(table, told, depth + 1)
+        keys, sums, shorter = [], [], np.full(len(known.own), train_tokens)
+        for d, (at, context) in enumerate(contexts(known)):
+            n = known.counts[d]
+            gain = np.log(np.maximum(known.seen[d + 1][at], 1) / n[at] * shorter[at] / np.maximum(known.seen[d][at], 1))
+            keys.append(context)
+            sums.append(gain * known.own[at] * UNITS)
             shorter = n
         return np.concatenate(keys), np.concatenate(sums)
 
     def score(table: pa.Table, told: pa.Table) -> pa.Table:
-        of_gains = pc.less(told["part"], 0)
-        sizes, seen, contexts, counts = events(table, told.filter(pc.invert(of_gains)))
-        common = [n >= enough for n in counts]
-        gain = np.abs(totals_of(np.concatenate([c[at] for c, at in zip(contexts, common)]),
-                                told.filter(of_gains))) / UNITS
+        known = events(table, told, depth + 1)
+        sizes, seen, common = known.sizes, known.seen, list(contexts(known))
+        gain = np.abs(totals_of(np.concatenate([c for _, c in common]), told_of(told, depth + 1))) / UNITS
         alone = (seen[0] + 1) / (train_tokens + words + 1)
         chance = alone.copy()
-        for at, n, both, own in zip(common, counts, seen[1:], np.split(gain, np.cumsum([x.sum() for x in common])[:-1])):
-            at = np.flatnonzero(at)[own >= least_gain]
+        cuts = np.cumsum([len(at) for at, _ in common])[:-1]
+        for (at, _), n, both, own in zip(common, known.counts, seen[1:], np.split(gain, cuts)):
+            at = at[own >= least_gain]
             chance[at] = (1 - shorter_weight) * both[at] / n[at] + shorter_weight * chance[at]
         doc = np.repeat(np.arange(len(sizes)), sizes)
         sums = lambda x: np.bincount(doc, x, len(sizes))
@@ -128,7 +150,8 @@ def score_texts(docs: DataFrame, depth: int = 2, least: int = 2, least_gain: flo
             "score": sums(np.log10(chance))})
 
     corpus = Corpus(docs.select("doc_id", "held_out", "text"))
-    told = written(corpus.totals(strings), "strings")
-    gained = corpus.totals(gains, told=told).withColumn("part", F.col("part") - GAINS)
-    return corpus.apply(told.unionByName(gained), score, SCORED).withColumn(
-        "train_tokens", F.lit(train_tokens).cast("long"))
+    told = None
+    for level, keys_of in enumerate([*map(strings, range(depth + 1)), gains]):
+        answer = corpus.totals(keys_of, told=told).withColumn("part", F.col("part") + (level << LEVEL_BITS))
+        told = answer if told is None else told.unionByName(answer)
+    return corpus.apply(told, score, SCORED).withColumn("train_tokens", F.lit(train_tokens).cast("long"))
