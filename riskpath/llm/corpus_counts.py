@@ -65,12 +65,14 @@ class Corpus:
         self.ranges = 1 + size // (5 * RANGE_KEYS)
         self.docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.blocks)))
 
-    def totals(self, keys_of: Keys, short: bool = False, told: DataFrame | None = None) -> DataFrame:
+    def totals(self, keys_of: Keys, short: bool = False, told: DataFrame | None = None,
+               least: int | None = None) -> DataFrame:
         """The sum over all blocks of the counts of each key of each block, packed by range.
 
         ``keys_of`` gives keys (evenly spread 64-bit hashes) and counts of a block's documents; with
         ``told``, earlier totals, it gets the block's rows of these as well. ``short`` sends about
-        half the bytes and now and then takes two keys for one; it suits filters only.
+        half the bytes and now and then takes two keys for one; it suits filters only. With ``least``,
+        the answer is only whether the sum is that large, 1 or 0.
         """
         ranges = self.ranges
 
@@ -91,7 +93,10 @@ class Corpus:
             counts = unpacked(table["counts"].to_pylist())
             _, first, place = np.unique(keys, return_index=True, return_inverse=True)
             sums = np.bincount(place, counts).astype(np.int64)[place]
-            sums[first[place] != np.arange(len(keys))] *= -1
+            if least is None:
+                sums[first[place] != np.arange(len(keys))] *= -1
+            else:
+                sums = (sums >= least).astype(np.int64)
             ends = np.cumsum([len(x) // kind().nbytes for x in table["keys"].to_pylist()]).tolist()
             return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array(
                 [packed(sums[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())})

@@ -32,13 +32,16 @@ def suffix_tree_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's shard along a Hilbert curve over source, language and length."""
+    """Every document's shard along a Hilbert curve over source, language and length.
+
+    Sources and languages that start alike share a cell; within it, rows are in order of the whole names.
+    """
     docs = _table(spark, tables_dir, "documents").select(
         "doc_id", "source", "lang", "n_chars",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
     dims = [hilbert.text_rank(F.col("source")), hilbert.text_rank(F.col("lang")), F.col("n_chars")]
-    placed = hilbert.hilbert_shards(docs, dims, [F.col("text_crc32"), F.col("doc_id")])
+    placed = hilbert.hilbert_shards(docs, dims, [F.col(c) for c in ("source", "lang", "text_crc32", "doc_id")])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 

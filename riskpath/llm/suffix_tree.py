@@ -90,6 +90,11 @@ def score_texts(docs: DataFrame, depth: int = 2, least: int = 2, least_gain: flo
     # No next word gains more than log(train_tokens), so rarer contexts can't reach least_gain.
     enough = max(least, 1, least_gain / np.log(max(train_tokens, 2)))
 
+    def may_gain(n: np.ndarray, shorter: np.ndarray | int) -> np.ndarray:
+        """Where a context that occurs ``n`` times, without its first word ``shorter`` times, can reach
+        ``least_gain``: it makes no next word more than shorter / n times as likely."""
+        return (n >= enough) & (n * np.log(np.maximum(shorter, 1) / np.maximum(n, 1)) >= least_gain)
+
     def told_of(told: pa.Table, level: int) -> pa.Table:
         return told.filter(pc.equal(pc.shift_right(told["part"], LEVEL_BITS), level))
 
@@ -106,7 +111,9 @@ def score_texts(docs: DataFrame, depth: int = 2, least: int = 2, least_gain: flo
             # Each text has one end, and one start. If no other text holds the shorter string, none
             # holds the longer one.
             counts.append(previous(total, sizes, 0 if level else seen[0][-1]))
-            ask = (counts[level] >= enough) & (total > own)
+            n = counts[level]
+            last = level + 1 == depth  # no longer context needs these counts
+            ask = (may_gain(n, counts[level - 1] if level else train_tokens) if last else n >= enough) & (total > own)
         return Events(sizes, own, found, seen, counts[:depth], ask)
 
     def strings(level: int) -> Callable[..., tuple[np.ndarray, np.ndarray]]:
@@ -116,9 +123,9 @@ def score_texts(docs: DataFrame, depth: int = 2, least: int = 2, least_gain: flo
         return keys_of
 
     def contexts(known: Events) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, where the context before a token is common, and these contexts."""
+        """For each length, where the context before a token may be kept, and these contexts."""
         for d, n in enumerate(known.counts):
-            at = np.flatnonzero(n >= enough)
+            at = np.flatnonzero(may_gain(n, known.counts[d - 1] if d else train_tokens))
             yield at, previous(known.found[d], known.sizes, 0 if d else START)[at]
 
     def gains(table: pa.Table, told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -135,12 +142,12 @@ def score_texts(docs: DataFrame, depth: int = 2, least: int = 2, least_gain: flo
     def score(table: pa.Table, told: pa.Table) -> pa.Table:
         known = events(table, told, depth + 1)
         sizes, seen, common = known.sizes, known.seen, list(contexts(known))
-        gain = np.abs(totals_of(np.concatenate([c for _, c in common]), told_of(told, depth + 1))) / UNITS
+        kept = totals_of(np.concatenate([c for _, c in common]), told_of(told, depth + 1)) > 0
         alone = (seen[0] + 1) / (train_tokens + words + 1)
         chance = alone.copy()
         cuts = np.cumsum([len(at) for at, _ in common])[:-1]
-        for (at, _), n, both, own in zip(common, known.counts, seen[1:], np.split(gain, cuts)):
-            at = at[own >= least_gain]
+        for (at, _), n, both, own in zip(common, known.counts, seen[1:], np.split(kept, cuts)):
+            at = at[own]
             chance[at] = (1 - shorter_weight) * both[at] / n[at] + shorter_weight * chance[at]
         doc = np.repeat(np.arange(len(sizes)), sizes)
         sums = lambda x: np.bincount(doc, x, len(sizes))
@@ -151,7 +158,9 @@ def score_texts(docs: DataFrame, depth: int = 2, least: int = 2, least_gain: flo
 
     corpus = Corpus(docs.select("doc_id", "held_out", "text"))
     told = None
-    for level, keys_of in enumerate([*map(strings, range(depth + 1)), gains]):
-        answer = corpus.totals(keys_of, told=told).withColumn("part", F.col("part") + (level << LEVEL_BITS))
+    for level in range(depth + 2):
+        answer = (corpus.totals(strings(level), told=told) if level <= depth else
+                  corpus.totals(gains, short=True, told=told, least=round(least_gain * UNITS)))
+        answer = answer.withColumn("part", F.col("part") + (level << LEVEL_BITS))
         told = answer if told is None else told.unionByName(answer)
     return corpus.apply(told, score, SCORED).withColumn("train_tokens", F.lit(train_tokens).cast("long"))
