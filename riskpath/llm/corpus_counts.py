@@ -3,7 +3,8 @@
 Documents are dealt into blocks of a few MB. Each block sends its distinct keys and their counts,
 as packed arrays, to the tasks that each own a range of hashes; these sort the keys, add up equal
 ones and answer each block in the order of its keys. So no key, however common, is sent more than
-once by a block, no range or block grows with the corpus, and the answers take few bytes.
+once by a block, and the answers take few bytes. A range gets one entry from every block for a key
+that all of them hold, and each block sends one row for each range.
 """
 
 from __future__ import annotations

@@ -1,11 +1,10 @@
-"""Removal of byte strings that occur more than once in a corpus, by ordering sparse suffixes.
+"""Removal of byte strings that occur more than once in a corpus, by comparing sparse suffixes.
 
 Ordering every suffix takes many times the size of the text. Here a suffix is taken only at anchors:
 the least hash of a byte gram in each stretch. Equal strings have equal anchors, so all string
-starts between two anchors are compared at once, by the bytes around the anchor. Suffixes are dealt
-into ranges of their leading key, sorted within each range and compared with their neighbours; a
-key never straddles two ranges. Where only some strings around an anchor agree, they are compared
-one by one in the same way.
+starts between two anchors are compared at once, by 64-bit hashes of the bytes around the anchor.
+These hashes are dealt into ranges, and equal ones are counted within each range. Where only some
+strings around an anchor agree, they are compared one by one in the same way.
 """
 
 from __future__ import annotations
