@@ -87,7 +87,7 @@ def _rare_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         ["doc_id", "n_shingles", "set_key", "alone", "rare", "point", "shingles"])
 
     corpus = Corpus(docs.select("doc_id", "text"))
-    return corpus.apply(corpus.totals(keys_of, short=True), describe, SETS)
+    return corpus.apply(corpus.totals(keys_of, bits=32), describe, SETS)
 
 
 def _stars(places: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:

@@ -158,9 +158,11 @@ def score_texts(docs: DataFrame, depth: int = 2, least: int = 2, least_gain: flo
 
     corpus = Corpus(docs.select("doc_id", "held_out", "text"))
     told = None
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for level in range(depth + 2):
-        answer = (corpus.totals(strings(level), told=told) if level <= depth else
-                  corpus.totals(gains, short=True, told=told, least=round(least_gain * UNITS)))
-        answer = answer.withColumn("part", F.col("part") + (level << LEVEL_BITS))
+        answer = (corpus.totals(strings(level), 40 if level else 64, told) if level <= depth else
+                  corpus.totals(gains, 32, told, least=round(least_gain * UNITS)))
+        # Placed by block once, not again with each later answer.
+        answer = answer.withColumn("part", F.col("part") + (level << LEVEL_BITS)).repartition(partitions, "block")
         told = answer if told is None else told.unionByName(answer)
     return corpus.apply(told, score, SCORED).withColumn("train_tokens", F.lit(train_tokens).cast("long"))
