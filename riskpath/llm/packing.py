@@ -42,7 +42,7 @@ class SpacedEncoder:
     remembered at most.
     """
 
-    def __init__(self, ranks: bytes, keep: int = 500_000):
+    def __init__(self, ranks: bytes, keep: int = 200_000):
         self.encoding = byte_pair_encoding(ranks)
         self.keep = keep
         self.known: dict[str, bytes] = {}
