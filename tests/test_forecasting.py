@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskpath.operators import cleaning, snapshots
-from riskpath.operators.trees import TREE_KEY
+from riskpath.operators.trees import TREE_KEY, node_rows_to_df
 from riskpath.plans import explaining, forecasting, modeling, quality
 from riskpath.plans.pipeline import FeaturePipeline
 from riskpath.sources.tables import ENROLMENT, read_table
@@ -49,6 +49,41 @@ def test_backtest_counts(spark, sf0001):
         assert r.precision == (r.flagged_failing / r.flagged if r.flagged else 0)
 
 
+def test_predictions_of_a_tree_with_many_features(spark, tmp_path):
+    """A full tree that compares another feature at each node is planned and routes every row."""
+    numbers = forecasting.NUMBERS
+    rows = spark.range(60).select(
+        F.lit(1).alias("horizon"), F.lit("M").alias("code_module"), F.lit("T").alias("code_presentation"),
+        F.col("id").alias("id_student"), F.lit(0).alias("label"),
+        *[F.when(F.col("id") % (i + 2) > 0, F.col("id") * (i + 3) % 7).alias(c) for i, c in enumerate(numbers)],
+        *[F.concat(F.lit("it's "), (F.col("id") * (2 * i + 1) % 4).cast("string")).alias(c)
+          for i, c in enumerate(forecasting.CATEGORIES)])
+    path = str(tmp_path / "rows")
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
+    features = forecasting.snapshot_features(rows)
+    names = list(features)
+    nodes = [{"node_id": i, "parent_id": (i - 1) // 2 if i else None, "depth": (i + 1).bit_length() - 1,
+              "left_id": 2 * i + 1 if i < 31 else None, "right_id": 2 * i + 2 if i < 31 else None,
+              "feature": names[i] if i < 31 else None, "threshold": (2.5 if i < len(numbers) else 0.5) if i < 31 else None,
+              "impurity": 0.5, "n_rows": 1, "fail_weight": 1.0, "pass_weight": 1.0, "prediction": i % 2}
+             for i in range(63)]
+    trees = node_rows_to_df(spark, nodes, {"importance": 1, "horizon": 1}, modeling.KEY_FIELDS)
+    got = {r.id_student: (r.leaf_id, r.prediction) for r in forecasting.predicted(rows, trees, features).collect()}
+
+    def value(row, name):
+        if name in numbers:
+            return -1 if row[name] is None else row[name]
+        column, _, category = name.partition(" is ")
+        return float(row[column] == category)
+
+    for row in rows.collect():
+        at = 0
+        while at < 31:
+            at = nodes[at]["left_id" if value(row, names[at]) <= nodes[at]["threshold"] else "right_id"]
+        assert got[row.id_student] == (at, at % 2)
+
+
 def test_explanations_agree_with_the_rule_tables(spark, sf001):
     """Sentences name the same rules as the row-wise rule tables, without a shuffle of the rows."""
     pipeline = FeaturePipeline(spark, sf001, "explanation_test")
