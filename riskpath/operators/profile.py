@@ -3,8 +3,8 @@
 Columns are profiled in long form, ``(table_name, column_name, value)``, so one aggregation covers
 every column of every table.
 
-Exact quantiles (linear interpolation at position ``q * (n - 1)``) are selected by rank, so that no
-column is sorted or shuffled.
+Exact quantiles (linear interpolation at position ``q * (n - 1)``) are selected by rank among
+each column's counted distinct values.
 """
 
 from __future__ import annotations

@@ -29,6 +29,21 @@ def test_values_at_ranks(spark, small):
     assert got == expected
 
 
+def test_values_are_read_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    frame = spark.range(20000).selectExpr("'t' AS name", "CAST(id AS DOUBLE) AS value")
+    frame = frame.mapInArrow(count, "name string, value double")
+    found = selection.values_at_ranks(frame, ["name"], lambda n: F.array(n / 4, n / 2).cast("array<bigint>"), 5000)
+    assert {(r["rank"], r.value) for r in found.collect()} == {(5000, 4999.0), (10000, 9999.0)}
+    assert seen.value == 20000
+
+
 def test_quantiles_and_splits_after_narrowing(spark, monkeypatch):
     monkeypatch.setattr(selection.values_at_ranks, "__defaults__", (50,))
     frame = spark.range(90000).select(F.lit("t").alias("name"), F.rand(5).alias("value"))
