@@ -46,6 +46,19 @@ def _run(stream: DataFrame, write, checkpoint: str) -> None:
 
 # Deduplicated click log ---------------------------------------------------------------------
 
+def new_clicks(rows: DataFrame, parts: int) -> DataFrame:
+    """Each distinct click that no row of ``rows`` marks as ``known``, with its ``logged_day``.
+
+    Equal rows meet in one of the ``parts`` of their day, which is also how the log is written: one shuffle
+    and one sort do for both.
+    """
+    part = F.pmod(F.xxhash64(*CLICK_COLUMNS), F.lit(parts))
+    equal = Window.partitionBy("logged_day", "part", "logged_at", *CLICK_COLUMNS[:-1]).orderBy(F.desc("known"))
+    return (rows.withColumn("part", part).repartition("logged_day", "part")
+            .withColumn("copy", F.row_number().over(equal)).where("copy = 1 and not known")
+            .select(*CLICK_COLUMNS, "logged_day"))
+
+
 def dedup_clicks(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                  max_files_per_trigger: int = 100) -> DataFrame:
     """Drop exact re-deliveries (rows identical in all seven columns) from the click stream.
@@ -55,18 +68,16 @@ def dedup_clicks(spark: SparkSession, source: str, out_dir: str, checkpoint: str
     batch that is run again after a stop finds its own rows and adds none of them twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*CLICK_COLUMNS)
+        rows = batch.select(*CLICK_COLUMNS, F.to_date("logged_at").alias("logged_day"), F.lit(False).alias("known"))
+        days = [r[0] for r in rows.select("logged_day").distinct().collect()]
         if path_exists(spark, out_dir):
-            days = [r[0] for r in rows.select(F.to_date("logged_at")).distinct().collect()]
-            known = spark.read.schema(log_schema).parquet(out_dir)
             same_days = F.col("logged_day").isin([d for d in days if d])
             if None in days:
                 same_days |= F.col("logged_day").isNull()
-            rows = rows.subtract(known.where(same_days).select(*CLICK_COLUMNS))
-        else:
-            rows = rows.distinct()
-        (rows.withColumn("logged_day", F.to_date("logged_at")).hint("rebalance", "logged_day")
-         .write.mode("append").partitionBy("logged_day").parquet(out_dir))
+            known = spark.read.schema(log_schema).parquet(out_dir).where(same_days)
+            rows = rows.unionByName(known.withColumn("known", F.lit(True)))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        new_clicks(rows, -(-4 * tasks // max(1, len(days)))).write.mode("append").partitionBy("logged_day").parquet(out_dir)
 
     log_schema = T.StructType([*SCHEMAS["student_vle"].fields, T.StructField("logged_day", T.DateType())])
     clicks = read_stream(spark, source, "student_vle", max_files_per_trigger)

@@ -127,3 +127,18 @@ def test_at_risk_alerts_fire_once_per_enrolment(spark, sf001):
         keys = pipeline.training().select("code_module", "code_presentation", "id_student").distinct()
         assert df.join(keys, ["code_module", "code_presentation", "id_student"], "left_anti").count() == 0
         assert df.where("month > 7 OR month < 1 OR fail_share < 0.5").count() == 0
+
+
+def test_new_clicks_are_shuffled_once(spark):
+    """Copies and known rows are dropped, nulls equal each other, and writing by day needs no other shuffle."""
+    rows = spark.createDataFrame(
+        [("M", "T", 1, 5, 3, 2, day, known) for day, known in (("2014-01-01", False), ("2014-01-01", False),
+                                                               ("2014-01-02", False), ("2014-01-02", True),
+                                                               (None, False), (None, False))]
+        + [(None, "T", None, 5, None, 2, "2014-01-02", known) for known in (True, False)],
+        "code_module string, code_presentation string, id_student long, id_site long, date int, sum_click long, "
+        "logged_at string, known boolean").withColumn("logged_at", F.col("logged_at").cast("timestamp"))
+    rows = rows.withColumn("logged_day", F.to_date("logged_at"))
+    new = jobs.new_clicks(rows, 3)
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(str(r.logged_day) for r in new.collect()) == ["2014-01-01", "None"]
