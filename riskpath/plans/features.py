@@ -114,7 +114,7 @@ def cut_horizon_files(spark: SparkSession, tables_dir: str, output: str | None =
     pipeline = FeaturePipeline(spark, tables_dir, "cut_horizon_files")
     pipeline.prepared
     vocabulary, parts = pipeline.vocabulary, ["variant", "horizon"]
-    flat = pipeline.horizons.select(*parts, *enc.HORIZON_COLUMNS, *enc.flat_from_map(vocabulary))
+    flat = pipeline.horizon_values.select(*parts, *enc.HORIZON_COLUMNS, *enc.flat_from_values(vocabulary))
     path = output or pipeline.ws.path("csv")
     write_csv(flat, path, parts)
     columns = T.StructType([f for f in flat.schema.fields if f.name not in parts])

@@ -8,6 +8,7 @@ import io
 
 import pytest
 
+from riskpath.operators import encoding as enc
 from riskpath.operators import clicks as click_ops
 from riskpath.operators import submissions as sub_ops
 from riskpath.plans import activity, features
@@ -55,3 +56,23 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     x = sub_ops.first_assessment_slots(subs)
     y = sub_ops.first_assessment_slots(subs2)
     assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
+def test_clicks_meet_by_enrolment_at_once(spark, sf0001):
+    """The nested records need one shuffle of the clicks, not another one by site and day."""
+    p = FeaturePipeline(spark, sf0001, "plan_test")
+    plan = enr.prepare_enrolment_records(p.registered, p.clicks, p.submissions)._jdf.queryExecution().executedPlan()
+    shuffles = [line for line in plan.toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("id_site" in line for line in shuffles)
+
+
+def test_indicators_without_stored_names(spark):
+    vocabulary = {"gender": ["F", "M", "nan"], "region": ["a `b`"]}
+    rows = spark.createDataFrame([("F", "a `b`"), (None, "c")], "gender string, region string")
+    columns = list(vocabulary)
+    flat = rows.select(*enc.flat_indicator_exprs(vocabulary, columns))
+    expected = [r[0] for r in flat.select(enc.map_from_flat(vocabulary, columns)).collect()]
+    values = flat.select(enc.values_from_flat(vocabulary, columns).alias("indicators"))
+    assert dict(values.dtypes) == {"indicators": "array<double>"}
+    assert [r[0] for r in values.select(enc.map_from_values(vocabulary, columns)).collect()] == expected
+    assert values.select(*enc.flat_from_values(vocabulary, columns)).collect() == flat.collect()
