@@ -15,12 +15,14 @@ from __future__ import annotations
 import math
 import warnings
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpath.functions.joins import materialized_broadcast, sized_broadcast
 
 SCORE_DIGITS = 9
+TASK_ROWS = 100_000  # most rows that one task of the network's solver holds
 
 
 def equal_width_bin(x: Column, lo: float | None, hi: float | None, bins: int) -> Column:
@@ -130,24 +132,31 @@ def fit_mlp(train: DataFrame, feature_cols: list[str], label_col: str, n_classes
     """Fit a network with one hidden layer.
 
     The solver can give up while the loss still falls. It is then started again from the weights
-    that it reached, up to ``restarts`` times, and a warning tells if it never settled.
+    that it reached, up to ``restarts`` times, and a warning tells if it never settled. Each of its
+    steps waits for the slowest task, so the rows are first dealt evenly among all cores.
     """
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.feature import VectorAssembler
 
-    assembled = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(train)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    even = train.repartition(cores * math.ceil(max(train.count(), 1) / (cores * TASK_ROWS)))
+    assembled = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(even).select(
+        label_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
     mlp = MultilayerPerceptronClassifier(
         featuresCol="features", labelCol=label_col, layers=[len(feature_cols), hidden, n_classes],
         maxIter=max_iter, seed=seed, blockSize=128,
     )
     left = max_iter
-    for _ in range(restarts + 1):
-        model = mlp.setMaxIter(left).fit(assembled)
-        losses = list(model.summary().objectiveHistory)
-        left -= len(losses) - 1
-        if left <= 0 or settled(losses, mlp.getTol()):
-            return model
-        mlp = mlp.setInitialWeights(model.weights)
+    try:
+        for _ in range(restarts + 1):
+            model = mlp.setMaxIter(left).fit(assembled)
+            losses = list(model.summary().objectiveHistory)
+            left -= len(losses) - 1
+            if left <= 0 or settled(losses, mlp.getTol()):
+                return model
+            mlp = mlp.setInitialWeights(model.weights)
+    finally:
+        assembled.unpersist()
     warnings.warn(f"the network's solver gave up at a loss of {losses[-1]:.4g}", stacklevel=2)
     return model
 
