@@ -12,7 +12,7 @@ from riskpath.operators.sampling import balanced_class_weights, stratified_split
 from riskpath.operators.submissions import SLOT_COLUMNS
 from riskpath.operators.clicks import MONTH_COLUMNS
 from riskpath.plans.pipeline import FeaturePipeline
-from riskpath.sources.csv import read_csv, write_csv
+from riskpath.sources.csv import read_written, write_csv
 from riskpath.sources.tables import ENROLMENT
 
 TRAINING_COLUMNS = [
@@ -118,7 +118,7 @@ def cut_horizon_files(spark: SparkSession, tables_dir: str, output: str | None =
     path = output or pipeline.ws.path("csv")
     write_csv(flat, path, parts)
     columns = T.StructType([f for f in flat.schema.fields if f.name not in parts])
-    return read_csv(spark, path, columns, parts).select(
+    return read_written(spark, path, columns, parts).select(
         *parts, *enc.HORIZON_COLUMNS, enc.map_from_flat(vocabulary).alias("indicators"))
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskpath.plans import features, quality
-from riskpath.sources.csv import bad_records, cell_report, read_csv, write_csv
+from riskpath.sources.csv import bad_records, cell_report, read_csv, read_written, write_csv
 from riskpath.sources.tables import TABLE_NAMES, load_tables, table_path
 
 SCHEMA = "id long, `a name` string, day int, x double, seen timestamp, last string"
@@ -29,6 +29,7 @@ def test_every_value_comes_back(spark, tmp_path, texts):
         write_csv(frame.repartition(parts), str(tmp_path / "t"))
         back = read_csv(spark, str(tmp_path / "t"), frame.schema)
         assert sorted(back.collect()) == sorted(frame.collect())
+        assert sorted(read_written(spark, str(tmp_path / "t"), frame.schema).collect()) == sorted(frame.collect())
         assert back.count() == len(texts) and back.select("last").where("last = 'NA'").count() == 1
 
 

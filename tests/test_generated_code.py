@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from riskpath.operators import encoding as enc
 from riskpath.operators.trees import assemble
 
 
@@ -27,3 +28,14 @@ def test_feature_vectors(spark, capsys):
     # Rows 1 and 2 lack features.
     assert [(r.label, r.w, list(r.features.toArray())) for r in assembled.collect()] == [
         (1.0, 2.0, [*(k + i for i in range(45)), 0, 0, k, *[0] * 37]) for k in (0, 3)]
+
+
+def test_indicator_columns(spark, capsys, tmp_path):
+    vocabulary = {"region": [f"r{i}" for i in range(60)]}
+    others = [f"x{i}" for i in range(30)]
+    spark.range(3).select(*[(F.col("id") * 1.0).alias(c) for c in others], F.array(
+        *[F.col("id") * 100.0 + i for i in range(60)]).alias("indicators")).write.parquet(str(tmp_path / "t"))
+    flat = spark.read.parquet(str(tmp_path / "t")).select(*others, *enc.flat_from_values(vocabulary))
+    assert longest_method(flat, capsys) < 8000
+    assert flat.columns == [*others, *[f"region__r{i}" for i in range(60)]]
+    assert sorted(map(list, flat.collect())) == [[k] * 30 + [k * 100.0 + i for i in range(60)] for k in range(3)]
