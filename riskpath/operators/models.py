@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from riskpath.functions.joins import materialized_broadcast, sized_broadcast
 
 SCORE_DIGITS = 9
-TASK_ROWS = 100_000  # most rows that one task of the network's solver holds
+# Rows that the network's solver takes as they lie, and the most that one of its tasks holds otherwise.
+FEW_ROWS, TASK_ROWS = 10_000, 100_000
 
 
 def equal_width_bin(x: Column, lo: float | None, hi: float | None, bins: int) -> Column:
@@ -133,14 +134,15 @@ def fit_mlp(train: DataFrame, feature_cols: list[str], label_col: str, n_classes
 
     The solver can give up while the loss still falls. It is then started again from the weights
     that it reached, up to ``restarts`` times, and a warning tells if it never settled. Each of its
-    steps waits for the slowest task, so the rows are first dealt evenly among all cores.
+    steps waits for the slowest task, so the rows, unless few, are first dealt evenly among all cores.
     """
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.feature import VectorAssembler
 
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    even = train.repartition(cores * math.ceil(max(train.count(), 1) / (cores * TASK_ROWS)))
-    assembled = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(even).select(
+    cores, rows = train.sparkSession.sparkContext.defaultParallelism, train.count()
+    if rows > FEW_ROWS:
+        train = train.repartition(cores * math.ceil(rows / (cores * TASK_ROWS)))
+    assembled = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(train).select(
         label_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
     mlp = MultilayerPerceptronClassifier(
         featuresCol="features", labelCol=label_col, layers=[len(feature_cols), hidden, n_classes],

@@ -46,10 +46,10 @@ def test_network_learns_from_evenly_dealt_rows(spark, monkeypatch):
     seen, fit = [], Network.fit
     monkeypatch.setattr(Network, "fit", lambda self, df: seen.append(
         [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]) or fit(self, df))
-    rows = spark.range(0, 400, 1, 1).select((F.col("id") % 2).cast("double").alias("label"), F.col("id").alias("x"))
+    rows = spark.range(0, 12_000, 1, 1).select((F.col("id") % 2).cast("double").alias("label"), F.col("id").alias("x"))
     models.fit_mlp(rows, ["x"], "label", 2, hidden=2, max_iter=2)
     cores = spark.sparkContext.defaultParallelism
-    assert len(seen[0]) == cores and max(seen[0]) <= 400 / cores + cores
+    assert len(seen[0]) == cores and max(seen[0]) <= 12_000 / cores + cores
 
 
 @pytest.fixture(scope="module")
